@@ -46,6 +46,27 @@ class NaiveBayesModel:
             return F.lit(0.0)
         return F.lit(1.0) / (F.lit(1.0) + F.exp(self.joint_log_likelihood(0) - self.joint_log_likelihood(1)))
 
+    def _array_jll(self, x: Column, c: int) -> Column:
+        k = self.classes.index(c)
+        const = math.log(self.prior[k]) - 0.5 * float(np.sum(np.log(2.0 * np.pi * self.var[k])))
+        mean = F.array(*[F.lit(float(v)) for v in self.mean[k]])
+        inv = F.array(*[F.lit(float(1.0 / v)) for v in self.var[k]])
+        dev = F.zip_with(x, mean, lambda a, b: a - b)
+        quad = F.zip_with(dev, inv, lambda a, b: a * a * b)
+        return F.lit(const) - F.lit(0.5) * F.aggregate(quad, F.lit(0.0), lambda acc, v: acc + v)
+
+    def probability_of_array(self, x: Column) -> Column:
+        """P(y = 1 | x) for an array column holding the features in model order.
+
+        Same value as ``probability``; the array form keeps generated code
+        small when the features are themselves long expressions.
+        """
+        if self.classes == [1]:
+            return F.lit(1.0)
+        if self.classes == [0]:
+            return F.lit(0.0)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(self._array_jll(x, 0) - self._array_jll(x, 1)))
+
     def transform(self, df: DataFrame, out: str = "p") -> DataFrame:
         return df.withColumn(out, self.probability())
 
