@@ -237,3 +237,16 @@ def minimum_slice(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n").alias("n_test"), (F.col("n") - flagged).alias("benign"), flagged.alias("malicious"),
         F.coalesce(half_even(flagged * 100.0 / F.col("n"), 2), F.lit(0.0)).alias("malicious_pct"),
         "accuracy", "precision", "recall", "f1", "tpr", "fpr")
+
+
+# ---------------------------------------------------------------- neighbours
+
+def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Exact k nearest malicious neighbours of every malicious flow in standardised space."""
+    from flowsieve.operators.neighbors import knn_join
+    staged = stage_flows(flow_records(spark, data_dir))
+    mean, std, _ = FT.scaler_stats(staged, FEATURES)
+    scaled = staged.filter(F.col("y") == 1).select("flow_id", *FT.scaled_columns(FEATURES, mean, std))
+    pairs = knn_join(scaled, scaled, k, FEATURES)
+    return pairs.select(F.col("query_id").alias("flow_id"), "rank", F.col("neighbor_id").alias("neighbor_flow_id"),
+                        "distance")
