@@ -79,22 +79,25 @@ def knn_join(query: DataFrame, index: DataFrame, k: int, features: Sequence[str]
     """
     cols = list(features)
     n_q = query.count()
-    n_i = index.count()
+    n_i = n_q if index is query else index.count()
     q_blocks = max(1, math.ceil(n_q / block_rows))
     i_blocks = max(1, math.ceil(n_i / block_rows))
-    q = (query.select(F.col(id_col).alias("_id"), *cols)
-              .withColumn("_qb", F.pmod(F.xxhash64(F.lit("knn-q"), "_id"), F.lit(q_blocks)))
+    # Distinct column names per side keep a self-join unambiguous.
+    qcols = [f"_q{i}" for i in range(len(cols))]
+    xcols = [f"_x{i}" for i in range(len(cols))]
+    q = (query.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(n) for c, n in zip(cols, qcols)])
+              .withColumn("_qb", F.pmod(F.xxhash64(F.lit("knn-q"), "_qid"), F.lit(q_blocks)))
               .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)))))
-    x = (index.select(F.col(id_col).alias("_id"), *cols)
-              .withColumn("_ib", F.pmod(F.xxhash64(F.lit("knn-i"), "_id"), F.lit(i_blocks)))
+    x = (index.select(F.col(id_col).alias("_xid"), *[F.col(c).alias(n) for c, n in zip(cols, xcols)])
+              .withColumn("_ib", F.pmod(F.xxhash64(F.lit("knn-i"), "_xid"), F.lit(i_blocks)))
               .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
 
     def pair(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(xdf) == 0:
             return _block_topk(np.array([], dtype=np.int64), np.zeros((0, len(cols))),
                                np.array([], dtype=np.int64), np.zeros((0, len(cols))), k, exclude_self)
-        return _block_topk(qdf["_id"].to_numpy(np.int64), qdf[cols].to_numpy(np.float64),
-                           xdf["_id"].to_numpy(np.int64), xdf[cols].to_numpy(np.float64), k, exclude_self)
+        return _block_topk(qdf["_qid"].to_numpy(np.int64), qdf[qcols].to_numpy(np.float64),
+                           xdf["_xid"].to_numpy(np.int64), xdf[xcols].to_numpy(np.float64), k, exclude_self)
 
     cands = (q.groupBy("_qb", "_ib").cogroup(x.groupBy("_qb", "_ib"))
               .applyInPandas(pair, PAIR_SCHEMA))
