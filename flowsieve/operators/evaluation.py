@@ -112,8 +112,8 @@ def roc_points(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p"
     if not by:
         return roc_points(df.withColumn("_all", F.lit(0)), ["_all"], y, p, buckets).drop("_all")
     by = list(by)
-    hist = score_histogram(df, by, y, p)
-    cum = running_desc(hist, by, p, ["pos", "neg"], buckets)
+    hist = score_histogram(df, by, y, p).persist()
+    cum = running_desc(hist, by, p, ["pos", "neg"], buckets).persist()
 
     # Next score's (pos, neg), also across bucket edges: each bucket's first
     # (highest) score, carried back to the preceding non-empty bucket.

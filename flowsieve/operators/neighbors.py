@@ -69,6 +69,39 @@ def _block_topk(q_ids: np.ndarray, q: np.ndarray, x_ids: np.ndarray, x: np.ndarr
                          "distance": np.concatenate(out_d)})
 
 
+def _cogroup_topk(q: DataFrame, x: DataFrame, keys: Sequence[str], width: int, k: int,
+                  exclude_self: bool) -> DataFrame:
+    """Top-k candidates per query within each cogrouped (keys) block pair.
+
+    ``q`` has ``_qid`` and ``_q0.._q{width-1}``; ``x`` has ``_xid`` and
+    ``_x0..``; both carry the block ``keys``.
+    """
+    qcols = [f"_q{i}" for i in range(width)]
+    xcols = [f"_x{i}" for i in range(width)]
+
+    def pair(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
+        if len(qdf) == 0 or len(xdf) == 0:
+            return _block_topk(np.array([], dtype=np.int64), np.zeros((0, width)),
+                               np.array([], dtype=np.int64), np.zeros((0, width)), k, exclude_self)
+        return _block_topk(qdf["_qid"].to_numpy(np.int64), qdf[qcols].to_numpy(np.float64),
+                           xdf["_xid"].to_numpy(np.int64), xdf[xcols].to_numpy(np.float64), k, exclude_self)
+
+    return q.groupBy(*keys).cogroup(x.groupBy(*keys)).applyInPandas(pair, PAIR_SCHEMA)
+
+
+def _sides(query: DataFrame, index: DataFrame, cols: Sequence[str], id_col: str):
+    # Distinct column names per side keep a self-join unambiguous.
+    q = query.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(f"_q{i}") for i, c in enumerate(cols)])
+    x = index.select(F.col(id_col).alias("_xid"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
+    return q, x
+
+
+def _best_k(cands: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
+    return (cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                 .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
+
+
 def knn_join(query: DataFrame, index: DataFrame, k: int, features: Sequence[str], id_col: str = "flow_id",
              exclude_self: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The k nearest index rows of every query row: query_id, rank (1..k), neighbor_id, distance.
@@ -82,25 +115,47 @@ def knn_join(query: DataFrame, index: DataFrame, k: int, features: Sequence[str]
     n_i = n_q if index is query else index.count()
     q_blocks = max(1, math.ceil(n_q / block_rows))
     i_blocks = max(1, math.ceil(n_i / block_rows))
-    # Distinct column names per side keep a self-join unambiguous.
-    qcols = [f"_q{i}" for i in range(len(cols))]
-    xcols = [f"_x{i}" for i in range(len(cols))]
-    q = (query.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(n) for c, n in zip(cols, qcols)])
-              .withColumn("_qb", F.pmod(F.xxhash64(F.lit("knn-q"), "_qid"), F.lit(q_blocks)))
-              .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)))))
-    x = (index.select(F.col(id_col).alias("_xid"), *[F.col(c).alias(n) for c, n in zip(cols, xcols)])
-              .withColumn("_ib", F.pmod(F.xxhash64(F.lit("knn-i"), "_xid"), F.lit(i_blocks)))
-              .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
+    q, x = _sides(query, index, cols, id_col)
+    q = (q.withColumn("_qb", F.pmod(F.xxhash64(F.lit("knn-q"), "_qid"), F.lit(q_blocks)))
+          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)))))
+    x = (x.withColumn("_ib", F.pmod(F.xxhash64(F.lit("knn-i"), "_xid"), F.lit(i_blocks)))
+          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
+    return _best_k(_cogroup_topk(q, x, ["_qb", "_ib"], len(cols), k, exclude_self), k)
 
-    def pair(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qdf) == 0 or len(xdf) == 0:
-            return _block_topk(np.array([], dtype=np.int64), np.zeros((0, len(cols))),
-                               np.array([], dtype=np.int64), np.zeros((0, len(cols))), k, exclude_self)
-        return _block_topk(qdf["_qid"].to_numpy(np.int64), qdf[qcols].to_numpy(np.float64),
-                           xdf["_xid"].to_numpy(np.int64), xdf[xcols].to_numpy(np.float64), k, exclude_self)
 
-    cands = (q.groupBy("_qb", "_ib").cogroup(x.groupBy("_qb", "_ib"))
-              .applyInPandas(pair, PAIR_SCHEMA))
-    w = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
-    return (cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                 .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
+def approx_knn_join(df: DataFrame, k: int, features: Sequence[str], id_col: str = "flow_id",
+                    tables: int = 4, block_rows: int = 1024) -> DataFrame:
+    """Approximate k nearest neighbours of every row among the other rows.
+
+    Rows are projected on the leading principal directions of the data (the
+    d x d covariance comes from one distributed pass).  For each direction,
+    rows are cut into slabs of about ``block_rows`` rows at approximate
+    quantiles of the projection, and every row is compared exactly with the
+    rows of its own and the two adjacent slabs.  The best k candidates over
+    all directions are kept, each with its true distance.  Work per row is
+    bounded by 3 x ``block_rows`` x ``tables`` comparisons whatever the size.
+    """
+    from pyspark.ml.feature import QuantileDiscretizer
+    from flowsieve.operators.features import centered_gram, scaler_stats
+
+    cols = list(features)
+    mean, _, n = scaler_stats(df, cols)
+    cov = centered_gram(df, cols, mean) / max(n, 1)
+    vals, vecs = np.linalg.eigh(cov)
+    directions = vecs[:, np.argsort(vals)[::-1][:tables]].T
+    slabs = max(2, math.ceil(n / block_rows))
+    cands = None
+    for t, v in enumerate(directions):
+        proj = sum(F.col(c) * F.lit(float(v[i])) for i, c in enumerate(cols))
+        with_p = df.select(id_col, *cols, proj.alias("_proj"))
+        disc = QuantileDiscretizer(numBuckets=slabs, inputCol="_proj", outputCol="_slab", relativeError=0.001)
+        slabbed = disc.fit(with_p).transform(with_p).withColumn("_slab", F.col("_slab").cast("int"))
+        q = slabbed.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(f"_q{i}") for i, c in enumerate(cols)],
+                           "_slab")
+        x = (slabbed.select(F.col(id_col).alias("_xid"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)],
+                            "_slab", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift"))
+                    .withColumn("_slab", F.col("_slab") + F.col("_shift")).drop("_shift"))
+        part = _cogroup_topk(q, x, ["_slab"], len(cols), k, True)
+        cands = part if cands is None else cands.unionByName(part)
+    best = cands.groupBy("query_id", "neighbor_id").agg(F.min("distance").alias("distance"))
+    return _best_k(best, k)

@@ -267,3 +267,14 @@ def evaluate_realistic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n").alias("n_rows"), (F.col("fn") + F.col("tp")).alias("positives"),
         F.coalesce(half_even(flagged * 100.0 / F.col("n"), 2), F.lit(0.0)).alias("malicious_pct"),
         "accuracy", "precision", "recall", "f1", "auc", "tn", "fp", "fn", "tp")
+
+
+def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Approximate k nearest malicious neighbours of every malicious flow (slab blocking)."""
+    from flowsieve.operators.neighbors import approx_knn_join
+    staged = stage_flows(flow_records(spark, data_dir))
+    mean, std, _ = FT.scaler_stats(staged, FEATURES)
+    scaled = staged.filter(F.col("y") == 1).select("flow_id", *FT.scaled_columns(FEATURES, mean, std))
+    pairs = approx_knn_join(scaled, k, FEATURES)
+    return pairs.select(F.col("query_id").alias("flow_id"), F.col("neighbor_id").alias("neighbor_flow_id"), "rank",
+                        "distance")
