@@ -32,6 +32,9 @@ from flowsieve.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from flowsieve.operators.neighbors import knn_join
 
 MLLIB_DEPTH_CAP = 30
+# Node statistics gathered per pass when growing deep trees; with node-id
+# caching this cuts the passes over the data for fully grown trees.
+TREE_MEMORY_MB = 1024
 MLLIB_CLASSES = {
     "decision_tree": DecisionTreeClassificationModel,
     "random_forest": RandomForestClassificationModel,
@@ -186,14 +189,15 @@ def fit_classifier(kind: str, params: dict, train: DataFrame, features: Sequence
         est = DecisionTreeClassifier(featuresCol="_v", labelCol="_y", impurity="gini",
                                      maxDepth=_depth(params.get("max_depth")),
                                      minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=64,
-                                     seed=seed)
+                                     cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB, seed=seed)
         return MLlibClassifier(kind, est.fit(data), features)
     if kind == "random_forest":
         est = RandomForestClassifier(featuresCol="_v", labelCol="_y", impurity="gini",
                                      numTrees=int(params.get("n_estimators", 100)),
                                      maxDepth=_depth(params.get("max_depth")),
                                      minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
-                                     featureSubsetStrategy="sqrt", maxBins=64, seed=seed)
+                                     featureSubsetStrategy="sqrt", maxBins=64, cacheNodeIds=True,
+                                     maxMemoryInMB=TREE_MEMORY_MB, seed=seed)
         return MLlibClassifier(kind, est.fit(data), features)
     if kind == "mlp":
         hidden = list(params.get("hidden_layer_sizes", [64]))

@@ -116,10 +116,11 @@ def knn_join(query: DataFrame, index: DataFrame, k: int, features: Sequence[str]
     q_blocks = max(1, math.ceil(n_q / block_rows))
     i_blocks = max(1, math.ceil(n_i / block_rows))
     q, x = _sides(query, index, cols, id_col)
-    q = (q.withColumn("_qb", F.pmod(F.xxhash64(F.lit("knn-q"), "_qid"), F.lit(q_blocks)))
-          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)))))
-    x = (x.withColumn("_ib", F.pmod(F.xxhash64(F.lit("knn-i"), "_xid"), F.lit(i_blocks)))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
+    # Block keys must have the same type on both sides of the cogroup.
+    q = (q.withColumn("_qb", F.pmod(F.xxhash64(F.lit("knn-q"), "_qid"), F.lit(q_blocks)).cast("int"))
+          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1))).cast("int")))
+    x = (x.withColumn("_ib", F.pmod(F.xxhash64(F.lit("knn-i"), "_xid"), F.lit(i_blocks)).cast("int"))
+          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).cast("int")))
     return _best_k(_cogroup_topk(q, x, ["_qb", "_ib"], len(cols), k, exclude_self), k)
 
 

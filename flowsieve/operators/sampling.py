@@ -247,7 +247,9 @@ def quota_sample(flows: DataFrame, presets: dict[str, tuple[list[tuple[str, int]
     for preset, (quotas, frac) in presets.items():
         asked = quota_counts([w for _, w in quotas], frac, rows)
         specs += [(preset, i, p, a) for i, ((p, _), a) in enumerate(zip(quotas, asked))]
-    attacks = _draw_quotas(flows, specs, f"quota:{seed}", label, id_col)
+    # The drawn attack rows are bounded by `rows` per preset; write them once
+    # so counting them and filling with benign rows do not redraw.
+    attacks = _draw_quotas(flows, specs, f"quota:{seed}", label, id_col).checkpoint()
     got = {r[0]: r[1] for r in attacks.groupBy("preset").count().collect()}
     benign_quota = []
     for preset in presets:
