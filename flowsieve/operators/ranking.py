@@ -22,11 +22,22 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import row_hash
 
-DEFAULT_BITS = 10
+MIN_BITS, MAX_BITS = 10, 20
+
+
+def bucket_bits(df: DataFrame) -> int:
+    """Bucket bits for a ranking: about four buckets per shuffle partition.
+
+    More partitions (larger data) give more, smaller buckets, so a bucket's
+    in-bucket sort stays within one task's memory; the per-bucket count
+    table grows only to 2**20 rows per group.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BITS, min(MAX_BITS, (4 * parts - 1).bit_length()))
 
 
 def with_hash_bucket(df: DataFrame, seed: int | str, id_col: str = "flow_id",
-                     bits: int = DEFAULT_BITS) -> DataFrame:
+                     bits: int = MIN_BITS) -> DataFrame:
     """Add ``_h`` (seeded hash of the identity) and its order-preserving bucket ``_b``."""
     return (df.withColumn("_h", row_hash(seed, id_col))
               .withColumn("_b", F.shiftright(F.col("_h"), 64 - bits)))
@@ -40,13 +51,13 @@ def _bucket_offsets(hashed: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def hash_rank(df: DataFrame, group_cols: Sequence[str] = (), seed: int | str = 7,
-              id_col: str = "flow_id", out: str = "rank", bits: int = DEFAULT_BITS) -> DataFrame:
+              id_col: str = "flow_id", out: str = "rank", bits: int | None = None) -> DataFrame:
     """0-based rank of each row within its group by (seeded hash, identity).
 
     Group columns must be non-null; their number of distinct values times
     ``2**bits`` bounds the broadcast offset table.
     """
-    hashed = with_hash_bucket(df, seed, id_col, bits)
+    hashed = with_hash_bucket(df, seed, id_col, bits or bucket_bits(df))
     offsets = F.broadcast(_bucket_offsets(hashed, group_cols).drop("_nb"))
     in_bucket = Window.partitionBy(*group_cols, "_b").orderBy("_h", id_col)
     return (hashed.join(offsets, [*group_cols, "_b"])
@@ -56,7 +67,7 @@ def hash_rank(df: DataFrame, group_cols: Sequence[str] = (), seed: int | str = 7
 
 def assign_segments(df: DataFrame, cuts: DataFrame, group_cols: Sequence[str],
                     cut_cols: Sequence[str], seed: int | str = 7, id_col: str = "flow_id",
-                    out: str = "segment", bits: int = DEFAULT_BITS) -> DataFrame:
+                    out: str = "segment", bits: int | None = None) -> DataFrame:
     """Segment index of each row: how many cuts its hash rank reaches.
 
     ``cuts`` has one row per group with non-decreasing cut positions in
@@ -65,7 +76,7 @@ def assign_segments(df: DataFrame, cuts: DataFrame, group_cols: Sequence[str],
     Groups absent from ``cuts`` are dropped.  ``cuts`` must be small (one
     row per group); it is broadcast.
     """
-    hashed = with_hash_bucket(df, seed, id_col, bits)
+    hashed = with_hash_bucket(df, seed, id_col, bits or bucket_bits(df))
     buckets = _bucket_offsets(hashed, group_cols).join(F.broadcast(cuts), list(group_cols))
     first = sum((F.col("_off") >= F.col(c)).cast("int") for c in cut_cols)
     last = sum(((F.col("_off") + F.col("_nb") - 1) >= F.col(c)).cast("int") for c in cut_cols)
