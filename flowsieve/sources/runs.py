@@ -78,3 +78,17 @@ def latest_per_model(runs: DataFrame) -> DataFrame:
     latest = (runs.groupBy("experiment_id", "name")
                   .agg(F.max_by(F.struct(*others), F.struct("written_at", "run_id")).alias("_r")))
     return latest.select("experiment_id", "name", "_r.*")
+
+
+def read_run_files(spark, folder: str) -> DataFrame:
+    """Every ``*_metrics.json`` file of a folder as a raw run-record row.
+
+    run_id is a hash of the file path, experiment_id null, written_at the
+    file's modification time; parse with ``parse_runs``.
+    """
+    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", "*_metrics.json").text(folder)
+                .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("_path"),
+                        F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("written_at")))
+    return raw.select(F.xxhash64("_path").alias("run_id"), F.lit(None).cast("long").alias("experiment_id"),
+                      "file_name", "written_at", "body")

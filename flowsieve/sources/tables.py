@@ -26,13 +26,17 @@ def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_flows(flows: DataFrame, features: tuple[str, ...] = FEATURES,
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), float32: bool = False) -> DataFrame:
     """Validate and clean a flow table for training or scoring.
 
     Output: ``flow_id``, ``y`` (truth), the cleaned features as double and
-    any extra ``keep`` columns.  A missing feature fails before any action.
+    any extra ``keep`` columns.  With ``float32`` the features are first
+    narrowed to single precision (large counts lose their last digits), as
+    a memory-saving training option.  A missing feature fails before any
+    action.
     """
     validate_features(flows.columns, features)
-    return flows.select(
-        F.col("flow_id"), truth("label").alias("y"), *clean_features(features), *keep
-    )
+    cleaned = clean_features(features)
+    if float32:
+        cleaned = [c.cast("float").cast("double").alias(f) for c, f in zip(cleaned, features)]
+    return flows.select(F.col("flow_id"), truth("label").alias("y"), *cleaned, *keep)
