@@ -247,3 +247,25 @@ def score_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                              "roc_fpr", "roc_tpr", "rows_truncated"))
     report.write.mode("overwrite").json(out_dir or run_dir(spark, "score-report"))
     return report
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flagged share and mean probability of every model key, from the score log.
+
+    Uses the day each score was logged (UTC); a sudden change in a model's
+    flagged share or mean probability points to drift in traffic or model.
+    Labelled flows only, as in the other score-log jobs.
+    """
+    scores = read_table(spark, data_dir, "flow_scores").filter(F.col("score").isNotNull())
+    # The UTC calendar day, whatever the session time zone.
+    tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("scored_at"), tz))
+    logged = scores.select(*KEY, "flow_id", "score", utc_day.alias("day")).distinct()
+    p = SC.probability(logged.select(*KEY, "flow_id", "score").distinct())
+    day_of = logged.groupBy(*KEY, "flow_id", "score").agg(F.min("day").alias("day"))
+    scored = (p.join(day_of, [*KEY, "flow_id", "score"])
+               .join(flow_records(spark, data_dir).select("flow_id"), "flow_id"))
+    g = scored.groupBy(*KEY, "day").agg(F.count(F.lit(1)).alias("n"),
+                                        F.sum(is_flagged("p").cast("long")).alias("flagged"),
+                                        F.avg("p").alias("mean_p"))
+    return g.select(*KEY, "day", "n", "flagged", (F.col("flagged") / F.col("n")).alias("flag_rate"), "mean_p")
