@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from flowsieve.functions.columns import predicted_label
 from flowsieve.operators import evaluation as E
 from flowsieve.operators import sampling as S
-from flowsieve.operators.pipeline import FlowPipeline, fit_pipeline, grid_search, test_metrics, text_params
+from flowsieve.operators.pipeline import (FlowPipeline, PreparedFolds, fit_pipeline, grid_search,
+                                         prepare_folds, refit_best, test_metrics, text_params)
 from flowsieve.plans.flows import SEED, staged_split
 from flowsieve.schema import FEATURES
 from flowsieve.session import ensure_checkpoint_dir, run_dir
@@ -116,23 +117,34 @@ def load_record(out_dir: str, name: str) -> dict | None:
             **tm["confusion_matrix"]}
 
 
-def tune_and_test(spark: SparkSession, kind: str, train: DataFrame, test: DataFrame, out_dir: str | None,
-                  grid: list[dict] | None = None, seed: int = SEED) -> tuple[dict, FlowPipeline, list[dict]]:
-    """Grid-search ``kind`` on ``train``, refit the winner, test it and save it."""
+def prepare_training(spark: SparkSession, train: DataFrame, kind: str | None = None,
+                     seed: int = SEED) -> PreparedFolds:
+    """Cut the training rows where ``kind`` needs a cap, then prepare 5 stratified folds."""
     ensure_checkpoint_dir(spark)
-    t0 = time.perf_counter()
     if kind in TRAIN_CAPS:
         train = S.stratified_subsample(train, TRAIN_CAPS[kind], seed=seed)
     train = train.checkpoint()
-    n_train = train.count()
     folds = S.stratified_kfold(train.select("flow_id", "y"), 5, seed=seed)
-    grid = grid or GRIDS[kind]
-    results = grid_search(train, kind, grid, folds, 5, seed=seed, effective=effective_params(kind))
+    return prepare_folds(train, folds, 5, seed=seed)
+
+
+def tune_and_test(spark: SparkSession, kind: str, train: DataFrame, test: DataFrame, out_dir: str | None,
+                  grid: list[dict] | None = None, seed: int = SEED,
+                  prepared: PreparedFolds | None = None) -> tuple[dict, FlowPipeline, list[dict]]:
+    """Grid-search ``kind`` on ``train``, refit the winner, test it and save it.
+
+    ``prepared`` (folds already preprocessed) is reused when given and the
+    model needs no training cap below its size.
+    """
+    t0 = time.perf_counter()
+    if prepared is None or (kind in TRAIN_CAPS and TRAIN_CAPS[kind] < prepared.n_train):
+        prepared = prepare_training(spark, train, kind, seed)
+    results = grid_search(prepared, kind, grid or GRIDS[kind], seed=seed, effective=effective_params(kind))
     best = next(r for r in results if r["chosen"])
-    model = fit_pipeline(train, kind, best["params"], seed=seed)
+    model = refit_best(prepared, kind, best["params"], seed=seed)
     seconds = time.perf_counter() - t0
     metrics = test_metrics(model, test)
-    record = _record(kind, best["params"], best["mean_f1"], seconds, n_train, metrics["n"], metrics)
+    record = _record(kind, best["params"], best["mean_f1"], seconds, prepared.n_train, metrics["n"], metrics)
     if out_dir:
         save_run(model, record, out_dir)
     return record, model, results
@@ -184,9 +196,8 @@ def grid_search_cv(spark: SparkSession, data_dir: str, kind: str = "naive_bayes"
     """Every grid candidate's mean and std F1 over 5 stratified folds, rank and choice."""
     ensure_checkpoint_dir(spark)
     train, _ = _split_parts(spark, data_dir, None)
-    train = train.checkpoint()
-    folds = S.stratified_kfold(train.select("flow_id", "y"), 5, seed=SEED)
-    results = grid_search(train, kind, GRIDS[kind], folds, 5, seed=SEED, effective=effective_params(kind))
+    prepared = prepare_training(spark, train, kind)
+    results = grid_search(prepared, kind, GRIDS[kind], seed=SEED, effective=effective_params(kind))
     rows = [(r["candidate"], text_params(r["params"]), r["mean_f1"], r["std_f1"], r["rank"], r["chosen"])
             for r in results]
     return spark.createDataFrame(rows, "candidate int, params map<string,string>, mean_f1 double, std_f1 double, "
@@ -204,12 +215,16 @@ def train_full_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     staged = staged_split(spark, data_dir, os.path.join(out_dir, "_staged"))
     train, test = _split_parts(spark, data_dir, staged)
     records = []
+    prepared = None
     for kind in models:
         done = load_record(out_dir, kind)
         if done is not None and os.path.isdir(os.path.join(out_dir, kind)):
             records.append(done)
             continue
-        record, _, _ = tune_and_test(spark, kind, train, test, out_dir)
+        if prepared is None:
+            # One fold preparation serves every model without a smaller cap.
+            prepared = prepare_training(spark, train)
+        record, _, _ = tune_and_test(spark, kind, train, test, out_dir, prepared=prepared)
         records.append(record)
     if all(os.path.isdir(os.path.join(out_dir, m)) for m in ("random_forest", "mlp")):
         rec = load_record(out_dir, ENSEMBLE)
