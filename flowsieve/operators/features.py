@@ -16,20 +16,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 
-def scaler_stats(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
-    """Mean and population standard deviation of each feature, and the row count.
+def vector_moments(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> list:
+    """Count, mean and population variance of the features, per group.
 
-    Spark's ``stddev_pop`` merges central moments, so it stays accurate for
-    columns with large values.
+    One MLlib ``Summarizer`` aggregate over an assembled vector: a single
+    compact aggregation buffer with partial aggregation, numerically stable
+    (running means and centred second moments).  Returns rows of
+    (group values..., n, mean array, population variance array).
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(f).alias(f"m{i}") for i, f in enumerate(features)]
-    aggs += [F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)]
-    row = df.agg(*aggs).first()
-    d = len(features)
-    mean = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(d)])
-    std = np.array([row[f"s{i}"] if row[f"s{i}"] is not None else 0.0 for i in range(d)])
-    return mean, std, int(row["_n"])
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Summarizer
+
+    vec = VectorAssembler(inputCols=list(features), outputCol="_v", handleInvalid="keep").transform(
+        df.select(*by, *features))
+    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("_s")
+    grouped = vec.groupBy(*by).agg(summary) if by else vec.agg(summary)
+    out = []
+    for r in grouped.collect():
+        n = int(r["_s"]["count"])
+        mean = r["_s"]["mean"].toArray()
+        var = r["_s"]["variance"].toArray() * ((n - 1) / n if n > 1 else 0.0)
+        out.append((*[r[b] for b in by], n, mean, np.clip(var, 0.0, None)))
+    return out
+
+
+def scaler_stats(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Mean and population standard deviation of each feature, and the row count."""
+    rows = vector_moments(df, features)
+    if not rows or rows[0][0] == 0:
+        d = len(features)
+        return np.zeros(d), np.zeros(d), 0
+    n, mean, var = rows[0]
+    return mean, np.sqrt(var), n
 
 
 def scale_of(std: np.ndarray) -> np.ndarray:

@@ -100,18 +100,16 @@ class NaiveBayesModel:
 def fit_naive_bayes(df: DataFrame, features: Sequence[str], y: str = "y",
                     var_smoothing: float = 1e-9) -> NaiveBayesModel:
     """Fit on clean double features; epsilon = var_smoothing x largest feature variance."""
+    from flowsieve.operators.features import vector_moments
+
     features = list(features)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(f).alias(f"m{i}") for i, f in enumerate(features)]
-    aggs += [F.var_pop(f).alias(f"v{i}") for i, f in enumerate(features)]
-    rows = sorted(df.groupBy(y).agg(*aggs).collect(), key=lambda r: r[y])
+    rows = sorted(vector_moments(df, features, by=[y]), key=lambda r: r[0])
     if not rows:
         raise ValueError("cannot fit naive Bayes on an empty table")
-    classes = [int(r[y]) for r in rows]
-    n = np.array([r["_n"] for r in rows], dtype=np.float64)
-    d = len(features)
-    mean = np.array([[r[f"m{i}"] for i in range(d)] for r in rows], dtype=np.float64)
-    var = np.array([[r[f"v{i}"] for i in range(d)] for r in rows], dtype=np.float64)
+    classes = [int(r[0]) for r in rows]
+    n = np.array([r[1] for r in rows], dtype=np.float64)
+    mean = np.array([r[2] for r in rows], dtype=np.float64)
+    var = np.array([r[3] for r in rows], dtype=np.float64)
     total = n.sum()
     w = (n / total)[:, None]
     grand = (w * mean).sum(axis=0)
