@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 import os
 import time
 
@@ -297,21 +298,26 @@ def learning_curve(spark: SparkSession, data_dir: str, fractions=(0.10, 0.25, 0.
     train, _ = _split_parts(spark, data_dir, None)
     train = S.uniform_sample(train, cap, seed=SEED).checkpoint()
     folds = S.stratified_kfold(train.select("flow_id", "y"), k, seed=SEED)
-    data = train.join(folds.select("flow_id", "fold"), "flow_id")
-    rows = []
+    data = train.join(folds.select("flow_id", "fold"), "flow_id").checkpoint()
+    jobs = []
     for f in range(k):
         fit_part = data.filter(F.col("fold") != f).drop("fold")
         val = data.filter(F.col("fold") == f).drop("fold")
         ordered = S.shuffle_rows(fit_part, seed=f"curve:{f}").checkpoint()
         n = ordered.count()
         for frac in fractions:
-            size = max(2, int(round(frac * n)))
-            part = ordered.filter(F.col("position") < size).drop("position")
-            model = fit_pipeline(part, "random_forest", {"n_estimators": trees, "max_depth": None,
-                                                         "min_samples_leaf": 1}, seed=SEED)
-            tr = _macro_f1(model.transform(part))
-            va = _macro_f1(model.transform(val))
-            rows.append((float(frac), size, tr, va))
+            jobs.append((f, float(frac), max(2, int(round(frac * n))), ordered, val))
+
+    def fit_one(job):
+        _, frac, size, ordered, val = job
+        part = ordered.filter(F.col("position") < size).drop("position")
+        model = fit_pipeline(part, "random_forest", {"n_estimators": trees, "max_depth": None,
+                                                     "min_samples_leaf": 1}, seed=SEED)
+        return (frac, size, _macro_f1(model.transform(part)), _macro_f1(model.transform(val)))
+
+    # The fits are independent Spark jobs; run a few at a time.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(fit_one, jobs))
     df = spark.createDataFrame(rows, "fraction double, train_size long, train_f1 double, val_f1 double")
     g = df.groupBy("fraction").agg(F.round(F.avg("train_size")).cast("long").alias("train_size"),
                                    F.avg("train_f1").alias("train_f1_mean"), F.stddev_pop("train_f1").alias(
