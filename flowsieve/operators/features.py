@@ -104,9 +104,13 @@ def centered_gram(df: DataFrame, features: Sequence[str], mean: np.ndarray) -> n
     return gram
 
 
-def correlation(df: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Pearson correlation matrix; 0 wherever a column is constant."""
-    mean, _, _ = scaler_stats(df, features)
+def correlation(df: DataFrame, features: Sequence[str], mean: np.ndarray | None = None) -> np.ndarray:
+    """Pearson correlation matrix; 0 wherever a column is constant.
+
+    Pass the column means when already known to save a pass.
+    """
+    if mean is None:
+        mean, _, _ = scaler_stats(df, features)
     gram = centered_gram(df, features, mean)
     diag = np.sqrt(np.clip(np.diag(gram), 0.0, None))
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -139,7 +143,8 @@ def greedy_keep(r: np.ndarray, threshold: float = 0.95) -> np.ndarray:
     return keep
 
 
-def correlation_filter(df: DataFrame, features: Sequence[str], threshold: float = 0.95) -> list[str]:
+def correlation_filter(df: DataFrame, features: Sequence[str], threshold: float = 0.95,
+                       mean: np.ndarray | None = None) -> list[str]:
     """Names of the features the correlation filter keeps, in order."""
-    keep = greedy_keep(correlation(df, features), threshold)
+    keep = greedy_keep(correlation(df, features, mean), threshold)
     return [f for f, k in zip(features, keep) if k]
