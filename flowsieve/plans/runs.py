@@ -70,13 +70,18 @@ def ensemble_check(latest: DataFrame) -> DataFrame:
 
 
 def winners(latest: DataFrame) -> DataFrame:
-    """Per experiment: highest F1, then AUC (null as 0), then smallest file name."""
+    """Per experiment: highest F1, then AUC (null as 0), then smallest file name.
+
+    Without a saved date, the training date is the UTC day the record was written.
+    """
+    tz = latest.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     w = Window.partitionBy("experiment_id").orderBy(
         F.desc_nulls_last("f1"), F.desc(F.coalesce(F.col("auc"), F.lit(0.0))), F.asc("file_name"))
     top = latest.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     return top.select("experiment_id", F.col("name").alias("winner"), "f1", "auc",
                       F.concat(F.col("name"), F.lit("-v1")).alias("version"),
-                      F.coalesce(F.col("saved_at"), F.to_date("written_at")).alias("trained_at"))
+                      F.coalesce(F.col("saved_at"), F.to_date(F.to_utc_timestamp("written_at", tz)))
+                      .alias("trained_at"))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
