@@ -144,21 +144,34 @@ class KnnClassifier:
     def __init__(self, index: DataFrame, features: Sequence[str], k: int, weights: str):
         self.index, self.features, self.k, self.weights = index, list(features), int(k), weights
 
-    def score(self, df: DataFrame) -> DataFrame:
+    def neighbours(self, df: DataFrame, k: int | None = None) -> DataFrame:
+        """The k nearest training rows of each query row, with their labels."""
         q = df.select("flow_id", *self.features)
-        pairs = knn_join(q, self.index.select("flow_id", *self.features), self.k, self.features,
+        pairs = knn_join(q, self.index.select("flow_id", *self.features), k or self.k, self.features,
                          exclude_self=False)
-        labelled = pairs.join(self.index.select(F.col("flow_id").alias("neighbor_id"), F.col("y").alias("_ny")),
-                              "neighbor_id")
-        if self.weights == "distance":
+        return pairs.join(self.index.select(F.col("flow_id").alias("neighbor_id"), F.col("y").alias("_ny")),
+                          "neighbor_id")
+
+    @staticmethod
+    def vote(labelled: DataFrame, k: int, weights: str) -> DataFrame:
+        """p per query from its first k labelled neighbours.
+
+        Distance weights are 1/d; when some neighbours are at distance 0,
+        they take all the weight.
+        """
+        near = labelled.filter(F.col("rank") <= k)
+        if weights == "distance":
             exact = F.max((F.col("distance") == 0).cast("int")).over(Window.partitionBy("query_id"))
-            labelled = labelled.withColumn("_exact", exact)
+            near = near.withColumn("_exact", exact)
             w = F.when(F.col("_exact") == 1, (F.col("distance") == 0).cast("double")) \
                  .otherwise(F.lit(1.0) / F.col("distance"))
         else:
             w = F.lit(1.0)
-        votes = (labelled.withColumn("_w", w)
-                         .groupBy("query_id").agg((F.sum(F.col("_w") * F.col("_ny")) / F.sum("_w")).alias("p")))
+        return (near.withColumn("_w", w)
+                    .groupBy("query_id").agg((F.sum(F.col("_w") * F.col("_ny")) / F.sum("_w")).alias("p")))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        votes = self.vote(self.neighbours(df), self.k, self.weights)
         return df.join(votes.withColumnRenamed("query_id", "flow_id"), "flow_id", "left")
 
     def save(self, path: str) -> None:

@@ -144,3 +144,20 @@ def test_knn_join_matches_brute_force_with_duplicates(spark):
             assert dist == pytest.approx(d[j], rel=1e-9, abs=1e-12)
             # Neighbours at the same distance (within rounding) may swap.
             assert nb == j or d[nb] == pytest.approx(d[j], rel=1e-9)
+
+
+@pytest.mark.parametrize("weights", ["uniform", "distance"])
+def test_knn_vote_matches_brute_force(spark, weights):
+    from flowsieve.operators.classifiers import KnnClassifier
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(200, 3))
+    y = (x[:, 0] > 0).astype(int)
+    schema = "flow_id long, y int, a double, b double, c double"
+    index = spark.createDataFrame([(i, int(y[i]), *map(float, x[i])) for i in range(150)], schema)
+    query = spark.createDataFrame([(i, int(y[i]), *map(float, x[i])) for i in range(150, 200)], schema)
+    got = {r.flow_id: r.p for r in KnnClassifier(index, ["a", "b", "c"], 5, weights).score(query).collect()}
+    for i in range(150, 200):
+        d = np.sqrt(((x[:150] - x[i]) ** 2).sum(1))
+        o = np.lexsort((np.arange(150), d))[:5]
+        w = np.ones(5) if weights == "uniform" else 1 / d[o]
+        assert got[i] == pytest.approx((w * y[o]).sum() / w.sum(), abs=1e-12)
