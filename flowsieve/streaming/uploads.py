@@ -5,7 +5,7 @@ upload can only be validated once its header and all its cells are known.
 Each micro-batch therefore
 
 1. appends its (de-duplicated) lines to a lines table, under a folder named
-   by the batch id,
+   by the batch id and partitioned by a hash bucket of the upload,
 2. re-parses, validates and scores every upload the batch touched, from all
    of that upload's lines so far, and
 3. writes those uploads' validation, scored rows and summaries as a
@@ -29,6 +29,9 @@ from flowsieve.operators.naive_bayes import NaiveBayesModel
 from flowsieve.sources.uploads import parse_uploads
 
 SCORED_COLUMNS = ("upload_id", "row", "model_name", "predicted", "p", "true")
+# Line history is stored per batch and upload bucket, so re-reading the
+# uploads a batch touched skips the buckets it did not touch.
+UPLOAD_BUCKETS = 64
 
 
 def _score(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
@@ -39,11 +42,18 @@ def _score(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, model: NaiveBayesModel, out_dir: str) -> None:
     """Fold one micro-batch of lines into the lines table and re-score the uploads it touched."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(["upload_id", "line_no"])
-    lines.write.mode("overwrite").parquet(os.path.join(out_dir, "lines", f"batch_id={batch_id}"))
+    lines = (batch.dropDuplicates(["upload_id", "line_no"])
+                  .withColumn("ubucket", F.pmod(F.xxhash64("upload_id"), F.lit(UPLOAD_BUCKETS)))
+                  .persist())
+    (lines.write.mode("overwrite").partitionBy("ubucket")
+          .parquet(os.path.join(out_dir, "lines", f"batch_id={batch_id}")))
     touched = lines.select("upload_id").distinct()
-    history = (spark.read.parquet(os.path.join(out_dir, "lines")).drop("batch_id")
+    # At most UPLOAD_BUCKETS values: the history read prunes to these folders.
+    buckets = [r[0] for r in lines.select("ubucket").distinct().collect()]
+    history = (spark.read.parquet(os.path.join(out_dir, "lines"))
+                    .filter(F.col("ubucket").isin(buckets)).drop("batch_id", "ubucket")
                     .join(touched, "upload_id", "left_semi"))
+    lines.unpersist()
     rows, status = parse_uploads(history)
     status = status.withColumn("batch_id", F.lit(batch_id)).cache()
     status.write.mode("overwrite").parquet(os.path.join(out_dir, "status", f"batch_id={batch_id}"))
