@@ -68,6 +68,17 @@ def parse_runs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flat, quarantine
 
 
+def merge_runs(table: DataFrame | None, records: DataFrame) -> DataFrame:
+    """Upsert parsed records into a runs table keyed by (experiment_id, name).
+
+    The result is the latest record per key over both inputs, so merging
+    in any order or batch split, with repeats, gives the same table.
+    """
+    if table is None:
+        return latest_per_model(records)
+    return latest_per_model(table.unionByName(records.select(*table.columns)))
+
+
 def latest_per_model(runs: DataFrame) -> DataFrame:
     """One row per (experiment_id, name): the latest written_at, then the larger run_id.
 

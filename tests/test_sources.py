@@ -77,3 +77,18 @@ def test_run_records_parse_merge_gate_and_winner(spark):
     assert verdicts["nb"] == "FAIL" and verdicts["rf"] == "PASS"
     w = winners(latest).first()
     assert w.winner == "mlp" and w.version == "mlp-v1"
+
+
+def test_merging_runs_in_batches_matches_one_merge(spark):
+    import datetime as dt
+    from flowsieve.sources.runs import merge_runs
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(i, 9 + i % 2, f"m{i % 3}_metrics.json", t0 + dt.timedelta(minutes=i), _body(f"m{i % 3}", i / 10))
+            for i in range(8)]
+    raw = spark.createDataFrame(rows, "run_id long, experiment_id long, file_name string, written_at timestamp, "
+                                      "body string")
+    valid, _ = parse_runs(raw)
+    once = {(r.experiment_id, r.name): r.run_id for r in merge_runs(None, valid).collect()}
+    first = merge_runs(None, valid.filter("run_id >= 4"))
+    twice = merge_runs(first, valid.filter("run_id < 6"))
+    assert {(r.experiment_id, r.name): r.run_id for r in twice.collect()} == once
