@@ -80,7 +80,7 @@ class MLlibClassifier:
             "_v", "rawPrediction", "probability", "prediction")
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(os.path.join(path, "mllib"))
+        self.model.write().save(os.path.join(path, "mllib"))
 
     @staticmethod
     def load(spark: SparkSession, path: str, meta: dict) -> "MLlibClassifier":
@@ -125,8 +125,8 @@ class SvmRbfClassifier:
     def save(self, path: str) -> None:
         np.save(os.path.join(path, "fourier_w.npy"), self.w)
         np.save(os.path.join(path, "fourier_b.npy"), self.b)
-        self.svm.write().overwrite().save(os.path.join(path, "svm"))
-        self.platt.write().overwrite().save(os.path.join(path, "platt"))
+        self.svm.write().save(os.path.join(path, "svm"))
+        self.platt.write().save(os.path.join(path, "platt"))
 
     @staticmethod
     def load(spark: SparkSession, path: str, meta: dict) -> "SvmRbfClassifier":
@@ -175,7 +175,7 @@ class KnnClassifier:
         return df.join(votes.withColumnRenamed("query_id", "flow_id"), "flow_id", "left")
 
     def save(self, path: str) -> None:
-        self.index.write.mode("overwrite").parquet(os.path.join(path, "index"))
+        self.index.write.parquet(os.path.join(path, "index"))
 
     @staticmethod
     def load(spark: SparkSession, path: str, meta: dict) -> "KnnClassifier":

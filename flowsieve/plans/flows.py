@@ -73,7 +73,7 @@ def staged_split(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     staged = stage_flows(flows)
     split = S.stratified_split(staged, seed=seed)
     out_dir = out_dir or run_dir(spark, "staged")
-    split.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    split.write.partitionBy("split").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -123,7 +123,7 @@ def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def _write_sample_csv(sample: DataFrame, out_dir: str) -> None:
     """All original columns, uncleaned, as one headed CSV folder."""
-    sample.write.mode("overwrite").option("header", True).csv(out_dir)
+    sample.write.option("header", True).csv(out_dir)
 
 
 def balanced_sample(spark: SparkSession, data_dir: str, rows: int = 500,
@@ -145,7 +145,7 @@ def quota_samples(spark: SparkSession, flows: DataFrame, presets: dict, rows: in
         part = sample.filter(F.col("preset") == preset)
         _write_sample_csv(part.orderBy("position").select(*flow_cols), os.path.join(out_dir, preset))
         (part.groupBy(F.col("label").alias("label_raw")).count()
-             .write.mode("overwrite").parquet(os.path.join(out_dir, f"{preset}-label-counts")))
+             .write.parquet(os.path.join(out_dir, f"{preset}-label-counts")))
     return sample
 
 

@@ -18,7 +18,7 @@ FPR_TARGET = 0.05
 
 def _parsed(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     valid, bad = parse_runs(read_table(spark, data_dir, "training_runs"))
-    bad.write.mode("overwrite").parquet(quarantine_dir or run_dir(spark, "run-quarantine"))
+    bad.write.parquet(quarantine_dir or run_dir(spark, "run-quarantine"))
     return valid
 
 
@@ -35,7 +35,7 @@ def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_run_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The runs table keyed by experiment and model, written as an upserted table."""
     latest = latest_runs(spark, data_dir).select(*RUN_COLUMNS)
-    latest.write.mode("overwrite").partitionBy("experiment_id").parquet(out_dir or run_dir(spark, "runs"))
+    latest.write.partitionBy("experiment_id").parquet(out_dir or run_dir(spark, "runs"))
     return latest
 
 
@@ -87,7 +87,7 @@ def winners(latest: DataFrame) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Results table of each experiment, written partitioned by experiment."""
     board = leaderboard(latest_runs(spark, data_dir))
-    board.write.mode("overwrite").partitionBy("experiment_id").parquet(out_dir or run_dir(spark, "leaderboard"))
+    board.write.partitionBy("experiment_id").parquet(out_dir or run_dir(spark, "leaderboard"))
     return board
 
 
@@ -115,17 +115,17 @@ def publish_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or run_dir(spark, "publish")
     raw = read_table(spark, data_dir, "training_runs")
     valid, bad = parse_runs(raw)
-    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    bad.write.parquet(os.path.join(out_dir, "quarantine"))
     latest = latest_per_model(valid).cache()
-    leaderboard(latest).write.mode("overwrite").parquet(os.path.join(out_dir, "leaderboard"))
+    leaderboard(latest).write.parquet(os.path.join(out_dir, "leaderboard"))
     verdicts = gate(latest)
-    verdicts.write.mode("overwrite").parquet(os.path.join(out_dir, "gate"))
+    verdicts.write.parquet(os.path.join(out_dir, "gate"))
     win = winners(latest)
-    win.write.mode("overwrite").json(os.path.join(out_dir, "published_models"))
+    win.write.json(os.path.join(out_dir, "published_models"))
     (raw.select("experiment_id").distinct().join(valid.select("experiment_id").distinct(), "experiment_id",
                                                   "left_anti")
         .withColumn("status", F.lit("no_valid_record"))
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "failed_experiments")))
+        .write.parquet(os.path.join(out_dir, "failed_experiments")))
     counts = verdicts.groupBy("experiment_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_models"),
         F.sum((F.col("verdict") == "PASS").cast("int")).cast("int").alias("n_pass"),

@@ -228,7 +228,7 @@ def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "predictions")
     (out.repartitionByRange(*KEY, "row").sortWithinPartitions(*KEY, "row")
         .select(*KEY, "row", "predicted", "proba_malicious", "true")
-        .write.mode("overwrite").partitionBy(*KEY).option("header", True).csv(out_dir))
+        .write.partitionBy(*KEY).option("header", True).csv(out_dir))
     return out
 
 
@@ -245,7 +245,7 @@ def score_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                      .select(*KEY, "n_rows", "benign", "malicious", "malicious_pct", "baseline_malicious_pct",
                              "accuracy", "precision", "recall", "f1", "auc", "tn", "fp", "fn", "tp",
                              "roc_fpr", "roc_tpr", "rows_truncated"))
-    report.write.mode("overwrite").json(out_dir or run_dir(spark, "score-report"))
+    report.write.json(out_dir or run_dir(spark, "score-report"))
     return report
 
 

@@ -276,7 +276,7 @@ def train_quick_forest(spark: SparkSession, data_dir: str, subsample: int | None
     report = E.classification_report(E.confusion_cells(scored)).withColumn("auc", F.lit(auc).cast("double"))
     out_dir = out_dir or run_dir(spark, "quick-forest")
     model.save(os.path.join(out_dir, "model"))
-    report.write.mode("overwrite").json(os.path.join(out_dir, "report"))
+    report.write.json(os.path.join(out_dir, "report"))
     return report
 
 

@@ -93,5 +93,5 @@ def assign_row_ids(scan: DataFrame) -> DataFrame:
 def write_flow_csv(flows: DataFrame, path: str) -> None:
     """Write flows as headed CSV with the capture headers (the label as Label)."""
     cols = [F.col(f).alias(h) for f, h in zip(FEATURES, FEATURE_HEADERS)]
-    flows.select(*cols, F.col("label").alias(LABEL_HEADER)).write.mode("overwrite").option(
+    flows.select(*cols, F.col("label").alias(LABEL_HEADER)).write.option(
         "header", True).csv(path)

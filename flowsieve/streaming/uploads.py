@@ -11,9 +11,10 @@ Each micro-batch therefore
 3. writes those uploads' validation, scored rows and summaries as a
    snapshot under the same batch id.
 
-Writes are keyed by batch id and overwrite, so a replayed batch (after a
-failure or restart from the checkpoint) rewrites the same files instead of
-adding duplicates.  The current result of an upload is its newest snapshot;
+Writes are keyed by batch id and overwrite only that batch's own folders
+below the job's output folder, so a replayed batch (after a failure or a
+restart from the checkpoint) rewrites the same files instead of adding
+duplicates.  The current result of an upload is its newest snapshot;
 an upload whose newest snapshot is invalid has no rows.
 """
 
