@@ -12,7 +12,6 @@ Every model scores a DataFrame lazily and can be saved and loaded.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Sequence
 

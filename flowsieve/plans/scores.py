@@ -6,17 +6,16 @@ one pass; ordered results (ROC, alerts, pages) carry explicit rank columns.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import half_even, is_flagged, predicted_label
 from flowsieve.operators import evaluation as E
 from flowsieve.operators import scored as SC
 from flowsieve.operators.alerts import top_k_per_group, page_of
-from flowsieve.schema import ALERT_CAP, BASELINE_MALICIOUS_PCT, CONTEXT_COLUMNS, MALICIOUS
+from flowsieve.schema import ALERT_CAP, BASELINE_MALICIOUS_PCT, CONTEXT_COLUMNS
 from flowsieve.session import run_dir
 from flowsieve.sources.tables import flow_records, read_table
 
