@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import row_hash
 
-MIN_BITS, MAX_BITS = 10, 20
+MIN_BITS, MAX_BITS = 10, 16
 
 
 def bucket_bits(df: DataFrame) -> int:
@@ -30,7 +30,7 @@ def bucket_bits(df: DataFrame) -> int:
 
     More partitions (larger data) give more, smaller buckets, so a bucket's
     in-bucket sort stays within one task's memory; the per-bucket count
-    table grows only to 2**20 rows per group.
+    table (broadcast) stays within 2**16 rows per group.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(MIN_BITS, min(MAX_BITS, (4 * parts - 1).bit_length()))
