@@ -85,6 +85,35 @@ def running_desc(hist: DataFrame, by: Sequence[str], p: str, cols: Sequence[str]
     return joined.drop(*[f"_o_{c}" for c in cols])
 
 
+LOGIT_BINS = 1 << 16
+LOGIT_RANGE = 40.0
+
+
+def histogram_auc(df: DataFrame, by: Sequence[str], y: str = "y", p: str = "p",
+                  bins: int = LOGIT_BINS, span: float = LOGIT_RANGE) -> DataFrame:
+    """Approximate AUC per group from equal-width bins of log(p / (1 - p)).
+
+    Log-odds keep resolution where calibrated scores crowd (near 0 and 1);
+    p <= 0 and p >= 1 fall into the end bins.  The running sums run over at
+    most ``bins`` rows per group, whatever the data size.
+    """
+    pc = F.col(p)
+    logit = F.log(pc) - F.log(F.lit(1.0) - pc)
+    clipped = (F.when(pc <= 0, F.lit(-span)).when(pc >= 1, F.lit(span))
+                .otherwise(F.least(F.greatest(logit, F.lit(-span)), F.lit(span))))
+    b = F.floor((clipped + F.lit(span)) / F.lit(2 * span) * F.lit(bins - 1)).cast("int")
+    hist = (df.groupBy(*by, b.alias("_bin"))
+              .agg(F.sum(F.col(y).cast("long")).alias("pos"), F.sum((1 - F.col(y)).cast("long")).alias("neg")))
+    above = Window.partitionBy(*by).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
+    cum = hist.withColumn("_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
+    g = cum.groupBy(*by).agg(
+        F.sum(F.col("neg").cast("double") * (F.col("_above").cast("double") + F.col("pos") / 2.0)).alias("_u"),
+        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0),
+                 F.col("_u") / (F.col("_P").cast("double") * F.col("_N").cast("double")))
+    return g.select(*by, (F.col("_P") + F.col("_N")).alias("n"), auc.alias("auc_approx"))
+
+
 def roc_auc(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p") -> DataFrame:
     """Exact ROC AUC per group, ties counting half; null when a class is absent.
 

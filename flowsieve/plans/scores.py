@@ -40,20 +40,14 @@ def evaluate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                     "tpr", "fpr", "auc")
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str, bins: int = 1 << 20) -> DataFrame:
-    """ROC AUC of every model key from a fixed-width score histogram.
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of every model key from a bounded log-odds histogram.
 
-    Scores are rounded down to ``bins`` equal bins over [0, 1]; pairs that
-    share a bin count half.  The error is at most the share of
-    positive-negative pairs sharing a bin, which is returned alongside
-    as ``max_error``; one aggregate over at most ``bins`` rows per key.
+    One aggregate reduces each key's scores to at most ``LOGIT_BINS`` bins;
+    pairs that share a bin count half, so the error is at most half the
+    share of positive-negative pairs whose scores fall in one bin.
     """
-    scored = _scored(spark, data_dir)
-    n = scored.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
-    binned = scored.withColumn("p", F.least(F.greatest(F.floor(F.col("p") * bins), F.lit(0)),
-                                            F.lit(bins - 1)).cast("double"))
-    auc = E.roc_auc(binned, KEY).withColumnRenamed("auc", "auc_approx")
-    return n.join(auc, KEY).select(*KEY, "n", "auc_approx")
+    return E.histogram_auc(_scored(spark, data_dir), KEY).select(*KEY, "n", "auc_approx")
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,16 @@ def test_knn_vote_matches_brute_force(spark, weights):
         o = np.lexsort((np.arange(150), d))[:5]
         w = np.ones(5) if weights == "uniform" else 1 / d[o]
         assert got[i] == pytest.approx((w * y[o]).sum() / w.sum(), abs=1e-12)
+
+
+def test_histogram_auc_close_to_exact_with_saturated_scores(spark):
+    rng = np.random.default_rng(11)
+    y = (rng.random(5000) < 0.2).astype(int)
+    # Made-up scores that crowd near 0 and 1, like a saturating classifier.
+    z = rng.normal(loc=3.0 * y - 1.5, scale=6.0)
+    p = 1.0 / (1.0 + np.exp(-z))
+    p[::97] = 1.0
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)], "y int, p double")
+    exact = E.roc_auc(df).first().auc
+    approx = E.histogram_auc(df, []).first().auc_approx
+    assert abs(approx - exact) <= 0.002
