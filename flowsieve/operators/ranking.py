@@ -65,6 +65,13 @@ def hash_rank(df: DataFrame, group_cols: Sequence[str] = (), seed: int | str = 7
                   .drop("_h", "_b", "_off"))
 
 
+SUB_BITS = 12
+
+
+def _segment_of(rank_col, cut_cols):
+    return sum((rank_col >= F.col(c)).cast("int") for c in cut_cols)
+
+
 def assign_segments(df: DataFrame, cuts: DataFrame, group_cols: Sequence[str],
                     cut_cols: Sequence[str], seed: int | str = 7, id_col: str = "flow_id",
                     out: str = "segment", bits: int | None = None) -> DataFrame:
@@ -75,25 +82,59 @@ def assign_segments(df: DataFrame, cuts: DataFrame, group_cols: Sequence[str],
     So with one cut n, segment 0 holds exactly min(n, group size) rows.
     Groups absent from ``cuts`` are dropped.  ``cuts`` must be small (one
     row per group); it is broadcast.
+
+    All counting and ranking runs on the narrow (group, id) projection:
+    bucket counts locate the buckets a cut falls in, counts of the next
+    ``SUB_BITS`` hash bits locate the sub-bucket inside them, and only the
+    rows of those few sub-buckets are ranked.  The wide rows are then read
+    once and tagged through three small broadcast tables.
     """
-    hashed = with_hash_bucket(df, seed, id_col, bits or bucket_bits(df))
-    buckets = _bucket_offsets(hashed, group_cols).join(F.broadcast(cuts), list(group_cols))
-    first = sum((F.col("_off") >= F.col(c)).cast("int") for c in cut_cols)
-    last = sum(((F.col("_off") + F.col("_nb") - 1) >= F.col(c)).cast("int") for c in cut_cols)
+    bits = bits or bucket_bits(df)
+    group_cols = list(group_cols)
+    keys = with_hash_bucket(df.select(*group_cols, id_col), seed, id_col, bits)
+    keys = keys.withColumn("_sb", F.shiftright(F.col("_h"), 64 - bits - SUB_BITS)
+                           .bitwiseAND(F.lit((1 << SUB_BITS) - 1)))
+    cuts = F.broadcast(cuts)
+
+    # Level 1: per (group, bucket) offsets and segment span.
+    buckets = _bucket_offsets(keys, group_cols).join(cuts, group_cols)
+    first = _segment_of(F.col("_off"), cut_cols)
+    last = _segment_of(F.col("_off") + F.col("_nb") - 1, cut_cols)
     buckets = buckets.select(*group_cols, "_b", "_off", *cut_cols,
-                             first.alias("_seg_first"), last.alias("_seg_last"))
-    tagged = hashed.join(F.broadcast(buckets), [*group_cols, "_b"])
-
-    whole = (tagged.filter(F.col("_seg_first") == F.col("_seg_last"))
-                   .withColumn(out, F.col("_seg_first")))
-    in_bucket = Window.partitionBy(*group_cols, "_b").orderBy("_h", id_col)
-    rank = F.col("_off") + F.row_number().over(in_bucket) - 1
-    straddling = (tagged.filter(F.col("_seg_first") != F.col("_seg_last"))
-                        .withColumn("_r", rank)
-                        .withColumn(out, sum((F.col("_r") >= F.col(c)).cast("int") for c in cut_cols))
-                        .drop("_r"))
-    drop = ["_h", "_b", "_off", "_seg_first", "_seg_last", *cut_cols]
-    return whole.drop(*drop).unionByName(straddling.drop(*drop))
+                             first.alias("_f"), last.alias("_l"))
+    straddling = buckets.filter(F.col("_f") != F.col("_l")).drop("_f", "_l")
+
+    # Level 2: inside straddling buckets, per sub-bucket offsets and span.
+    sub_keys = keys.join(F.broadcast(straddling.select(*group_cols, "_b")), [*group_cols, "_b"])
+    sub_counts = sub_keys.groupBy(*group_cols, "_b", "_sb").agg(F.count(F.lit(1)).alias("_ns"))
+    before = Window.partitionBy(*group_cols, "_b").orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
+    subs = (sub_counts.join(straddling, [*group_cols, "_b"])
+                      .withColumn("_soff", F.col("_off") + F.coalesce(F.sum("_ns").over(before), F.lit(0))))
+    subs = subs.select(*group_cols, "_b", "_sb", "_soff", *cut_cols,
+                       _segment_of(F.col("_soff"), cut_cols).alias("_f"),
+                       _segment_of(F.col("_soff") + F.col("_ns") - 1, cut_cols).alias("_l"))
+
+    # Level 3: exact ranks only for the rows of straddling sub-buckets.
+    tight = subs.filter(F.col("_f") != F.col("_l")).drop("_f", "_l")
+    in_sub = Window.partitionBy(*group_cols, "_b", "_sb").orderBy("_h", id_col)
+    exact = (sub_keys.join(F.broadcast(tight), [*group_cols, "_b", "_sb"])
+                     .withColumn("_r", F.col("_soff") + F.row_number().over(in_sub) - 1)
+                     .select(*group_cols, id_col, _segment_of(F.col("_r"), cut_cols).alias("_seg_row")))
+
+    whole = buckets.filter(F.col("_f") == F.col("_l")).select(*group_cols, "_b", F.col("_f").alias("_seg_b"))
+    sub_whole = subs.filter(F.col("_f") == F.col("_l")).select(*group_cols, "_b", "_sb",
+                                                               F.col("_f").alias("_seg_sb"))
+    rows = (with_hash_bucket(df, seed, id_col, bits)
+            .withColumn("_sb", F.shiftright(F.col("_h"), 64 - bits - SUB_BITS)
+                        .bitwiseAND(F.lit((1 << SUB_BITS) - 1))))
+    # Groups absent from `cuts` have no bucket rows and are dropped here.
+    known = F.broadcast(buckets.select(*group_cols, "_b").distinct())
+    tagged = (rows.join(known, [*group_cols, "_b"])
+                  .join(F.broadcast(whole), [*group_cols, "_b"], "left")
+                  .join(F.broadcast(sub_whole), [*group_cols, "_b", "_sb"], "left")
+                  .join(F.broadcast(exact), [*group_cols, id_col], "left"))
+    seg = F.coalesce(F.col("_seg_b"), F.col("_seg_sb"), F.col("_seg_row"))
+    return tagged.withColumn(out, seg).drop("_h", "_b", "_sb", "_seg_b", "_seg_sb", "_seg_row")
 
 
 def largest_remainder(total: int, sizes: dict, amount: int) -> dict:

@@ -174,3 +174,16 @@ def test_histogram_auc_close_to_exact_with_saturated_scores(spark):
     exact = E.roc_auc(df).first().auc
     approx = E.histogram_auc(df, []).first().auc_approx
     assert abs(approx - exact) <= 0.002
+
+
+@pytest.mark.parametrize("bits", [1, 3, 10])
+def test_assign_segments_matches_full_ranks(spark, bits):
+    from flowsieve.operators.ranking import assign_segments, hash_rank
+    rows = [(i * 13 + 5, i % 3) for i in range(6000)]
+    df = spark.createDataFrame(rows, "flow_id long, g int")
+    cuts = spark.createDataFrame([(0, 7, 1500), (1, 0, 1999), (2, 2000, 2000)], "g int, c1 long, c2 long")
+    got = {r.flow_id: r.segment for r in assign_segments(df, cuts, ["g"], ["c1", "c2"], seed=3, bits=bits).collect()}
+    ranks = hash_rank(df, ["g"], seed=3, out="r").collect()
+    cut = {0: (7, 1500), 1: (0, 1999), 2: (2000, 2000)}
+    want = {r.flow_id: sum(r.r >= c for c in cut[r.g]) for r in ranks}
+    assert got == want
