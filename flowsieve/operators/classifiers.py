@@ -12,6 +12,7 @@ Every model scores a DataFrame lazily and can be saved and loaded.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
@@ -29,6 +30,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from flowsieve.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from flowsieve.operators.neighbors import knn_join
+from flowsieve.sources.files import read_text, write_text
 
 MLLIB_DEPTH_CAP = 30
 # Node statistics gathered per pass when growing deep trees; with node-id
@@ -122,15 +124,14 @@ class SvmRbfClassifier:
             "_m", "_mv", "rawPrediction", "probability", "prediction")
 
     def save(self, path: str) -> None:
-        np.save(os.path.join(path, "fourier_w.npy"), self.w)
-        np.save(os.path.join(path, "fourier_b.npy"), self.b)
+        write_text(os.path.join(path, "fourier.json"), json.dumps({"w": self.w.tolist(), "b": self.b.tolist()}))
         self.svm.write().save(os.path.join(path, "svm"))
         self.platt.write().save(os.path.join(path, "platt"))
 
     @staticmethod
     def load(spark: SparkSession, path: str, meta: dict) -> "SvmRbfClassifier":
-        return SvmRbfClassifier(meta["kept"], np.load(os.path.join(path, "fourier_w.npy")),
-                                np.load(os.path.join(path, "fourier_b.npy")),
+        fourier = json.loads(read_text(os.path.join(path, "fourier.json"), spark))
+        return SvmRbfClassifier(meta["kept"], np.array(fourier["w"]), np.array(fourier["b"]),
                                 LinearSVCModel.load(os.path.join(path, "svm")),
                                 LogisticRegressionModel.load(os.path.join(path, "platt")))
 

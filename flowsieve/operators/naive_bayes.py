@@ -87,14 +87,13 @@ class NaiveBayesModel:
                                np.array(o["var"]), o["var_smoothing"])
 
     def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "naive_bayes.json"), "w") as fh:
-            fh.write(self.to_json())
+        from flowsieve.sources.files import write_text
+        write_text(os.path.join(path, "naive_bayes.json"), self.to_json())
 
     @staticmethod
     def load(path: str) -> "NaiveBayesModel":
-        with open(os.path.join(path, "naive_bayes.json")) as fh:
-            return NaiveBayesModel.from_json(fh.read())
+        from flowsieve.sources.files import read_text
+        return NaiveBayesModel.from_json(read_text(os.path.join(path, "naive_bayes.json")))
 
 
 def fit_naive_bayes(df: DataFrame, features: Sequence[str], y: str = "y",

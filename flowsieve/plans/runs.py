@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.session import run_dir
-from flowsieve.sources.runs import RUN_COLUMNS, latest_per_model, parse_runs
+from flowsieve.sources.runs import RUN_COLUMNS, latest_per_model, merge_runs, parse_runs
 from flowsieve.sources.tables import read_table
 
 ENSEMBLE = "ensemble_rf_mlp"
@@ -32,11 +33,32 @@ def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_model(_parsed(spark, data_dir))
 
 
-def latest_run_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The runs table keyed by experiment and model, written as an upserted table."""
-    latest = latest_runs(spark, data_dir).select(*RUN_COLUMNS)
-    latest.write.partitionBy("experiment_id").parquet(out_dir or run_dir(spark, "runs"))
-    return latest
+def upsert_runs_table(spark: SparkSession, records: DataFrame, table_dir: str) -> DataFrame:
+    """Merge parsed records into a versioned runs table under ``table_dir``.
+
+    Versions live in ``version=<n>`` folders; the newest is read, merged
+    with ``records`` (latest written record per experiment and model wins)
+    and written as the next version, so nothing is ever overwritten and a
+    reader always sees a complete version.
+    """
+    versions = []
+    try:
+        # Partition discovery lists the committed versions on any file system.
+        versions = sorted(r[0] for r in spark.read.parquet(table_dir).select("version").distinct().collect())
+    except AnalysisException:
+        pass
+    current = (spark.read.parquet(os.path.join(table_dir, f"version={versions[-1]}")) if versions else None)
+    merged = merge_runs(current, records.select(*RUN_COLUMNS, "file_name"))
+    target = os.path.join(table_dir, f"version={(versions[-1] + 1) if versions else 0}")
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def latest_run_records(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The runs table keyed by experiment and model, upserted into ``table_dir``."""
+    valid = _parsed(spark, data_dir)
+    table = upsert_runs_table(spark, valid, table_dir or run_dir(spark, "runs"))
+    return table.select(*RUN_COLUMNS)
 
 
 def leaderboard(latest: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from flowsieve.operators.pipeline import (FlowPipeline, PreparedFolds, fit_pipel
 from flowsieve.plans.flows import SEED, staged_split
 from flowsieve.schema import FEATURES
 from flowsieve.session import ensure_checkpoint_dir, run_dir
+from flowsieve.sources.files import exists, parquet_exists, read_text, write_text
 from flowsieve.sources.tables import flow_records, stage_flows
 
 # Tuning grids per model, in candidate order.
@@ -81,7 +82,6 @@ def _record(name: str, params: dict, cv: float | None, seconds: float, n_train:
 
 def save_run(model: FlowPipeline | None, record: dict, out_dir: str) -> None:
     """Write the model folder and ``<name>_metrics.json`` with the saved date."""
-    os.makedirs(out_dir, exist_ok=True)
     today = dt.date.today().isoformat()
     if model is not None:
         model.meta.update({"version": f"{record['name']}-v1", "trained_at": today})
@@ -92,8 +92,7 @@ def save_run(model: FlowPipeline | None, record: dict, out_dir: str) -> None:
     body["test_metrics"] = {k: record[k] for k in ("accuracy", "precision", "recall", "f1", "auc", "tpr", "fpr")}
     body["test_metrics"]["confusion_matrix"] = {k: record[k] for k in ("tn", "fp", "fn", "tp")}
     body["saved_at"] = today
-    with open(os.path.join(out_dir, f"{record['name']}_metrics.json"), "w") as fh:
-        json.dump(body, fh, indent=2)
+    write_text(os.path.join(out_dir, f"{record['name']}_metrics.json"), json.dumps(body, indent=2))
 
 
 def _json_value(text: str):
@@ -105,10 +104,9 @@ def _json_value(text: str):
 
 def load_record(out_dir: str, name: str) -> dict | None:
     path = os.path.join(out_dir, f"{name}_metrics.json")
-    if not os.path.exists(path):
+    if not exists(path):
         return None
-    with open(path) as fh:
-        body = json.load(fh)
+    body = json.loads(read_text(path))
     tm = body["test_metrics"]
     return {"name": body["name"], "best_params": {k: (v if isinstance(v, str) else json.dumps(v))
                                                   for k, v in body["best_params"].items()},
@@ -213,13 +211,16 @@ def train_full_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     skipped, so a restarted job continues where it stopped.
     """
     out_dir = out_dir or run_dir(spark, "models")
-    staged = staged_split(spark, data_dir, os.path.join(out_dir, "_staged"))
+    staged_dir = os.path.join(out_dir, "_staged")
+    # A restarted job reuses its own staged split.
+    staged = (spark.read.parquet(staged_dir) if parquet_exists(staged_dir)
+              else staged_split(spark, data_dir, staged_dir))
     train, test = _split_parts(spark, data_dir, staged)
     records = []
     prepared = None
     for kind in models:
         done = load_record(out_dir, kind)
-        if done is not None and os.path.isdir(os.path.join(out_dir, kind)):
+        if done is not None and exists(os.path.join(out_dir, kind, "pipeline.json")):
             records.append(done)
             continue
         if prepared is None:
@@ -227,7 +228,7 @@ def train_full_models(spark: SparkSession, data_dir: str, out_dir: str | None =
             prepared = prepare_training(spark, train)
         record, _, _ = tune_and_test(spark, kind, train, test, out_dir, prepared=prepared)
         records.append(record)
-    if all(os.path.isdir(os.path.join(out_dir, m)) for m in ("random_forest", "mlp")):
+    if all(exists(os.path.join(out_dir, m, "pipeline.json")) for m in ("random_forest", "mlp")):
         rec = load_record(out_dir, ENSEMBLE)
         if rec is None:
             rec = soft_vote_record(spark, out_dir, test)

@@ -92,3 +92,17 @@ def test_merging_runs_in_batches_matches_one_merge(spark):
     first = merge_runs(None, valid.filter("run_id >= 4"))
     twice = merge_runs(first, valid.filter("run_id < 6"))
     assert {(r.experiment_id, r.name): r.run_id for r in twice.collect()} == once
+
+
+def test_runs_table_upsert_versions(spark, data_root):
+    import os
+    import tempfile
+    from flowsieve.plans.runs import upsert_runs_table
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "training_runs.parquet"))
+    valid, _ = parse_runs(raw)
+    table = os.path.join(tempfile.mkdtemp(prefix="runs-table-"), "runs")
+    upsert_runs_table(spark, valid.filter("run_id % 2 = 0"), table)
+    second = upsert_runs_table(spark, valid.filter("run_id % 2 = 1"), table)
+    want = {(r.experiment_id, r.name): r.run_id for r in latest_per_model(valid).collect()}
+    assert {(r.experiment_id, r.name): r.run_id for r in second.collect()} == want
+    assert sorted(os.listdir(table)) == ["version=0", "version=1"]
