@@ -187,3 +187,20 @@ def test_assign_segments_matches_full_ranks(spark, bits):
     cut = {0: (7, 1500), 1: (0, 1999), 2: (2000, 2000)}
     want = {r.flow_id: sum(r.r >= c for c in cut[r.g]) for r in ranks}
     assert got == want
+
+
+def test_approx_knn_recall_and_exact_distances(spark):
+    from flowsieve.operators.neighbors import approx_knn_join
+    rng = np.random.default_rng(8)
+    # Made-up clustered points so that slabs cut through clusters.
+    centres = rng.normal(scale=5.0, size=(12, 6))
+    x = centres[rng.integers(0, 12, size=2500)] + rng.normal(size=(2500, 6))
+    cols = list("abcdef")
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "flow_id long, " +
+                               ", ".join(f"{c} double" for c in cols))
+    exact = {(r.query_id, r.neighbor_id) for r in knn_join(df, df, 5, cols).collect()}
+    approx = approx_knn_join(df, 5, cols, block_rows=256).collect()
+    assert len({(r.query_id, r.neighbor_id) for r in approx} & exact) / len(exact) >= 0.9
+    for r in approx[:200]:
+        assert r.distance == pytest.approx(float(np.sqrt(((x[r.query_id] - x[r.neighbor_id]) ** 2).sum())),
+                                           rel=1e-9)
