@@ -204,3 +204,28 @@ def test_approx_knn_recall_and_exact_distances(spark):
     for r in approx[:200]:
         assert r.distance == pytest.approx(float(np.sqrt(((x[r.query_id] - x[r.neighbor_id]) ** 2).sum())),
                                            rel=1e-9)
+
+
+def test_split_and_remainder_laws():
+    import math as m
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(0, 10_000), st.integers(0, 10_000))
+    def check(n0, n1):
+        if n0 + n1 == 0:
+            return
+        sizes = {0: n0, 1: n1}
+        c = S.split_counts(sizes)
+        n = n0 + n1
+        h = m.ceil(0.3 * n - 1e-9)
+        assert all(v["train"] + v["validation"] + v["test"] == sizes[k] for k, v in c.items())
+        assert sum(v["validation"] + v["test"] for v in c.values()) == h
+        assert sum(v["test"] for v in c.values()) == m.ceil(h / 2)
+        share = largest_remainder(n, sizes, 137 % (n + 1))
+        assert sum(share.values()) == 137 % (n + 1)
+        for k in sizes:
+            exact = (137 % (n + 1)) * sizes[k] / n
+            assert m.floor(exact) <= share[k] <= m.ceil(exact)
+
+    check()
