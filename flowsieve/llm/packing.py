@@ -8,6 +8,7 @@ pieces, not pieces: its work is bounded by the length of a sequence, whatever th
 
 from __future__ import annotations
 
+import os
 import sys
 import types
 from collections.abc import Iterator
@@ -21,8 +22,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from flowsieve.llm.tables import quoted, written
 
 SEQUENCE_TOKENS = 2048
-#: Words whose token ids a worker remembers.
-KNOWN_WORDS = 700_000
+#: Words whose token ids a worker remembers: the first ones it meets, which are the frequent ones.
+KNOWN_WORDS = 400_000
 #: White space for Python, but not for tokenizers.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -40,6 +41,7 @@ def _known_words(tokenizer_file: str) -> dict[str, bytes]:
 def _tokenize(tokenizer_file: str, end_id: int):
     """Each text's token ids as little-endian 32-bit numbers, with ``end_id`` at the end."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -56,11 +58,10 @@ def _tokenize(tokenizer_file: str, end_id: int):
             parts = list(map(known.get, words))
             if None in parts:
                 new = list({word for word, part in zip(words, parts) if part is None})
-                if len(known) + len(new) > KNOWN_WORDS:
-                    known.clear()
                 found = dict(zip(new, encoded(new)))
                 parts = [found[word] if part is None else part for word, part in zip(words, parts)]
-                known.update(found)
+                if len(known) < KNOWN_WORDS:
+                    known.update(found)
             parts.append(end)
             return b"".join(parts)
 
