@@ -37,9 +37,8 @@ def truth(label: str | Column = "label") -> Column:
 
 
 def predicted_label(p: str | Column, threshold: float = THRESHOLD) -> Column:
-    """'Malicious' when p >= threshold on the unrounded value, else 'Benign'."""
-    c = F.col(p) if isinstance(p, str) else p
-    return F.when(c >= F.lit(threshold), F.lit(MALICIOUS)).otherwise(F.lit(BENIGN))
+    """'Malicious' when p >= threshold on the unrounded value, else 'Benign' (also for NaN)."""
+    return F.when(is_flagged(p, threshold) == 1, F.lit(MALICIOUS)).otherwise(F.lit(BENIGN))
 
 
 def is_flagged(p: str | Column, threshold: float = THRESHOLD) -> Column:

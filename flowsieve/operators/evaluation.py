@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import is_flagged, ratio
 from flowsieve.schema import BENIGN, MALICIOUS, ROC_MAX_POINTS
+from flowsieve.session import ensure_checkpoint_dir
 
 SCORE_BUCKETS = 256
 
@@ -85,32 +86,41 @@ def running_desc(hist: DataFrame, by: Sequence[str], p: str, cols: Sequence[str]
     return joined.drop(*[f"_o_{c}" for c in cols])
 
 
-LOGIT_BINS = 1 << 16
-LOGIT_RANGE = 40.0
+#: Width of a bin of log-odds, and the error in AUC up to which bins may stand for scores.
+LOGIT_WIDTH = 1 / 1024
+AUC_TOLERANCE = 0.001
 
 
 def histogram_auc(df: DataFrame, by: Sequence[str], y: str = "y", p: str = "p",
-                  bins: int = LOGIT_BINS, span: float = LOGIT_RANGE) -> DataFrame:
+                  width: float = LOGIT_WIDTH, tolerance: float = AUC_TOLERANCE) -> DataFrame:
     """Approximate AUC per group from equal-width bins of log(p / (1 - p)).
 
-    Log-odds keep resolution where calibrated scores crowd (near 0 and 1);
-    p <= 0 and p >= 1 fall into the end bins.  The running sums run over at
-    most ``bins`` rows per group, whatever the data size.
+    Log-odds keep resolution where calibrated scores crowd (near 0 and 1), down to the
+    least double.  Pairs of different scores within a bin count as ties, so half their
+    share bounds the error.  If that exceeds ``tolerance`` in any group, the exact AUC is
+    returned for all.
     """
     pc = F.col(p)
-    logit = F.log(pc) - F.log(F.lit(1.0) - pc)
-    clipped = (F.when(pc <= 0, F.lit(-span)).when(pc >= 1, F.lit(span))
-                .otherwise(F.least(F.greatest(logit, F.lit(-span)), F.lit(span))))
-    b = F.floor((clipped + F.lit(span)) / F.lit(2 * span) * F.lit(bins - 1)).cast("int")
+    inner = F.floor((F.log(pc) - F.log(F.lit(1.0) - pc)) / F.lit(width))
+    b = F.when(pc <= 0, F.lit(-(1 << 40))).when(pc >= 1, F.lit(1 << 40)).otherwise(inner).cast("long")
     hist = (df.groupBy(*by, b.alias("_bin"))
-              .agg(F.sum(F.col(y).cast("long")).alias("pos"), F.sum((1 - F.col(y)).cast("long")).alias("neg")))
+              .agg(F.sum(F.col(y).cast("long")).alias("pos"), F.sum((1 - F.col(y)).cast("long")).alias("neg"),
+                   (F.min(p) < F.max(p)).alias("_mixed")))
     above = Window.partitionBy(*by).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
     cum = hist.withColumn("_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
+    neg = F.col("neg").cast("double")
     g = cum.groupBy(*by).agg(
-        F.sum(F.col("neg").cast("double") * (F.col("_above").cast("double") + F.col("pos") / 2.0)).alias("_u"),
+        F.sum(neg * (F.col("_above").cast("double") + F.col("pos") / 2.0)).alias("_u"),
+        F.sum(F.when(F.col("_mixed"), neg * F.col("pos") / 2.0).otherwise(F.lit(0.0))).alias("_loose"),
         F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0),
-                 F.col("_u") / (F.col("_P").cast("double") * F.col("_N").cast("double")))
+    ensure_checkpoint_dir(df.sparkSession)
+    g = g.checkpoint()
+    pairs = F.col("_P").cast("double") * F.col("_N").cast("double")
+    if g.filter(F.col("_loose") > F.lit(tolerance) * pairs).limit(1).count():
+        exact = roc_auc(df, by, y, p).withColumnRenamed("auc", "auc_approx")
+        sizes = g.select(*by, (F.col("_P") + F.col("_N")).alias("n"))
+        return sizes.join(exact, list(by)) if by else sizes.crossJoin(exact)  # a single row each
+    auc = F.when(pairs > 0, F.col("_u") / pairs)
     return g.select(*by, (F.col("_P") + F.col("_N")).alias("n"), auc.alias("auc_approx"))
 
 

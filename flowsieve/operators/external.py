@@ -23,12 +23,13 @@ def positive_index(classes) -> int:
         return classes.index(MALICIOUS)
     if 1 in classes:
         return classes.index(1)
-    raise ValueError(f"unrecognised classes: {classes}")
+    raise ValueError(f"no class of {classes} stands for malicious flows")
 
 
 def score_with_object(flows: DataFrame, model, id_col: str = "flow_id") -> DataFrame:
     """flow_id, p = P(Malicious) and predicted for every row of ``flows``."""
-    feats = list(getattr(model, "feature_names_in_", None) or FEATURES)
+    named = getattr(model, "feature_names_in_", None)
+    feats = list(FEATURES if named is None else map(str, named))
     missing = [f for f in feats if f not in flows.columns]
     if missing:
         raise ValueError(f"model needs absent columns: {missing}")

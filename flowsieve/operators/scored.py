@@ -18,6 +18,7 @@ from flowsieve.functions.columns import predicted_label, truth
 KEY = ("model_name", "model_version")
 DECISION_VALUE_MODELS = ("svm_rbf",)
 MINMAX_MARGIN = 1e-9
+MOST_KEYS = 10_000
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
@@ -29,10 +30,13 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
 def minmax_scale(scores: DataFrame, margin: float = MINMAX_MARGIN) -> DataFrame:
     """p_scaled = (s - min) / (max - min + margin) per model key.
 
-    The per-key extremes form a table with one row per model key, joined
-    back by key (Spark broadcasts it when small).
+    The extremes are one row per model key.  Up to ``MOST_KEYS`` of them are
+    broadcast, so the scores of a much used model stay spread over all tasks.
     """
     ext = scores.groupBy(*KEY).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
+    rows = ext.limit(MOST_KEYS + 1).collect()
+    if len(rows) <= MOST_KEYS:
+        ext = F.broadcast(scores.sparkSession.createDataFrame(rows, ext.schema))
     return (scores.join(ext, list(KEY))
                   .withColumn("p_scaled", (F.col("score") - F.col("_lo"))
                               / (F.col("_hi") - F.col("_lo") + F.lit(margin)))

@@ -15,6 +15,7 @@ from flowsieve.operators import summaries as SM
 from flowsieve.operators.naive_bayes import fit_naive_bayes
 from flowsieve.schema import FEATURES
 from flowsieve.session import run_dir
+from flowsieve.sources.files import headed_csv
 from flowsieve.sources.tables import flow_records, read_table, stage_flows
 
 SEED = 7
@@ -123,7 +124,7 @@ def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def _write_sample_csv(sample: DataFrame, out_dir: str) -> None:
     """All original columns, uncleaned, as one headed CSV folder."""
-    sample.write.option("header", True).csv(out_dir)
+    headed_csv(sample.write).csv(out_dir)
 
 
 def balanced_sample(spark: SparkSession, data_dir: str, rows: int = 500,

@@ -17,6 +17,7 @@ from flowsieve.operators import scored as SC
 from flowsieve.operators.alerts import top_k_per_group, page_of
 from flowsieve.schema import ALERT_CAP, BASELINE_MALICIOUS_PCT, CONTEXT_COLUMNS
 from flowsieve.session import run_dir
+from flowsieve.sources.files import headed_csv
 from flowsieve.sources.tables import flow_records, read_table
 
 KEY = list(SC.KEY)
@@ -43,7 +44,7 @@ def evaluate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of every model key from a bounded log-odds histogram.
 
-    One aggregate reduces each key's scores to at most ``LOGIT_BINS`` bins;
+    One aggregate reduces each key's scores to narrow bins of log-odds;
     pairs that share a bin count half, so the error is at most half the
     share of positive-negative pairs whose scores fall in one bin.
     """
@@ -113,6 +114,15 @@ def alerts_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
                     "true_attacks")
 
 
+def alerts_by_file_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert volume per model key, capture file and destination port, to find noisy hosts within a day."""
+    by = (*KEY, "source_file", "destination_port")
+    g = _scored(spark, data_dir, ["source_file", "destination_port"]).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(is_flagged("p").cast("long")).alias("alerts"),
+        F.sum(F.col("y").cast("long")).alias("true_attacks"))
+    return g.select(*by, "n", "alerts", (F.col("alerts") / F.col("n")).alias("alert_rate"), "true_attacks")
+
+
 def malicious_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow each model key flags as malicious."""
     scored = _scored(spark, data_dir)
@@ -219,9 +229,9 @@ def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = rows.select(*KEY, "row", "flow_id", "predicted", half_even(F.col("p"), 4).alias("proba_malicious"),
                       F.col("label").alias("true"))
     out_dir = out_dir or run_dir(spark, "predictions")
-    (out.repartitionByRange(*KEY, "row").sortWithinPartitions(*KEY, "row")
-        .select(*KEY, "row", "predicted", "proba_malicious", "true")
-        .write.partitionBy(*KEY).option("header", True).csv(out_dir))
+    ordered = (out.repartitionByRange(*KEY, "row").sortWithinPartitions(*KEY, "row")
+                  .select(*KEY, "row", "predicted", "proba_malicious", "true"))
+    headed_csv(ordered.write.partitionBy(*KEY)).csv(out_dir)
     return out
 
 

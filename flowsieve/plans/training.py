@@ -25,7 +25,7 @@ from flowsieve.operators.pipeline import (FlowPipeline, PreparedFolds, fit_pipel
 from flowsieve.plans.flows import SEED, staged_split
 from flowsieve.schema import FEATURES
 from flowsieve.session import ensure_checkpoint_dir, run_dir
-from flowsieve.sources.files import exists, parquet_exists, read_text, write_text
+from flowsieve.sources.files import exists, read_text, write_text
 from flowsieve.sources.tables import flow_records, stage_flows
 
 # Tuning grids per model, in candidate order.
@@ -211,10 +211,14 @@ def train_full_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     skipped, so a restarted job continues where it stopped.
     """
     out_dir = out_dir or run_dir(spark, "models")
-    staged_dir = os.path.join(out_dir, "_staged")
-    # A restarted job reuses its own staged split.
-    staged = (spark.read.parquet(staged_dir) if parquet_exists(staged_dir)
-              else staged_split(spark, data_dir, staged_dir))
+    # A restarted job reuses its own staged split, which is whole once the record names it.
+    record_file = os.path.join(out_dir, "_staged.txt")
+    if exists(record_file, spark):
+        staged = spark.read.parquet(read_text(record_file, spark).strip())
+    else:
+        staged_dir = run_dir(spark, "staged")
+        staged = staged_split(spark, data_dir, staged_dir)
+        write_text(record_file, staged_dir, spark)
     train, test = _split_parts(spark, data_dir, staged)
     records = []
     prepared = None
@@ -258,7 +262,7 @@ def soft_vote_record(spark: SparkSession, out_dir: str, test: DataFrame) -> dict
     return rec
 
 
-def train_quick_forest(spark: SparkSession, data_dir: str, subsample: int | None = 200_000,
+def train_quick_forest(spark: SparkSession, data_dir: str, subsample: int | None = None,
                        trees: int = 200, out_dir: str | None = None) -> DataFrame:
     """Quick job: optional stratified cut, split, scaling + oversampling + forest; per-class test report."""
     ensure_checkpoint_dir(spark)
@@ -354,7 +358,8 @@ def score_with_saved_model(spark: SparkSession, flows: DataFrame, model_dir: str
     model = FlowPipeline.load(spark, model_dir)
     staged = stage_flows(flows, tuple(model.prep.features))
     scored = model.transform(staged)
-    return scored.select("flow_id", "p", predicted_label("p").alias("predicted"))
+    p = F.when(F.isnan("p"), F.raise_error(F.lit("the model returned NaN"))).otherwise(F.col("p"))
+    return scored.select("flow_id", p.alias("p")).select("flow_id", "p", predicted_label("p").alias("predicted"))
 
 
 def score_flows_with_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

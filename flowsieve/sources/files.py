@@ -8,7 +8,7 @@ than through local file calls.  A "file" is a folder holding one part file.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _spark() -> SparkSession:
@@ -18,6 +18,11 @@ def _spark() -> SparkSession:
     return spark
 
 
+def headed_csv(writer: DataFrameWriter) -> DataFrameWriter:
+    """A CSV writer with a header that keeps white space around values, as labels depend on it."""
+    return writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def write_text(path: str, text: str, spark: SparkSession | None = None) -> None:
     """Write ``text`` as the single part file of the folder ``path`` (which must not exist)."""
     spark = spark or _spark()
@@ -39,13 +44,3 @@ def exists(path: str, spark: SparkSession | None = None) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def parquet_exists(path: str, spark: SparkSession | None = None) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    spark = spark or _spark()
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False

@@ -25,8 +25,12 @@ RUN_COLUMNS = ("run_id", "experiment_id", "written_at", "name", "best_params", "
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole text is one JSON object.
+
+    The parser stops after the first value; as the only element of an array, nothing may follow it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def _param_text(body: Column) -> Column:

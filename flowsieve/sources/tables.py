@@ -29,7 +29,7 @@ def stage_flows(flows: DataFrame, features: tuple[str, ...] = FEATURES,
                 keep: tuple[str, ...] = (), float32: bool = False) -> DataFrame:
     """Validate and clean a flow table for training or scoring.
 
-    Output: ``flow_id``, ``y`` (truth), the cleaned features as double and
+    Output: ``flow_id``, ``y`` (truth; null without labels), the cleaned features as double and
     any extra ``keep`` columns.  With ``float32`` the features are first
     narrowed to single precision (large counts lose their last digits), as
     a memory-saving training option.  A missing feature fails before any
@@ -37,6 +37,7 @@ def stage_flows(flows: DataFrame, features: tuple[str, ...] = FEATURES,
     """
     validate_features(flows.columns, features)
     cleaned = clean_features(features)
+    y = truth("label") if "label" in flows.columns else F.lit(None).cast("int")
     if float32:
         cleaned = [c.cast("float").cast("double").alias(f) for c, f in zip(cleaned, features)]
-    return flows.select(F.col("flow_id"), truth("label").alias("y"), *cleaned, *keep)
+    return flows.select(F.col("flow_id"), y.alias("y"), *cleaned, *keep)
