@@ -23,7 +23,7 @@ from flowsieve.llm.tables import quoted, written
 
 SEQUENCE_TOKENS = 2048
 #: Words whose token ids a worker remembers: the first ones it meets, which are the frequent ones.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 #: White space for Python, but not for tokenizers.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -48,29 +48,26 @@ def _tokenize(tokenizer_file: str, end_id: int):
         tokenizer.encode_special_tokens = True  # the strings of special tokens are ordinary text
         known, end = _known_words(tokenizer_file), np.array([end_id], "<u4").tobytes()
 
-        def encoded(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-        def ids(text: str) -> bytes:
-            if any(c in text for c in _SEPARATORS):
-                return encoded([text])[0] + end
-            words = text.split()
-            parts = list(map(known.get, words))
-            if None in parts:
-                new = list({word for word, part in zip(words, parts) if part is None})
-                found = dict(zip(new, encoded(new)))
-                parts = [found[word] if part is None else part for word, part in zip(words, parts)]
-                if len(known) < KNOWN_WORDS:
-                    known.update(found)
-            parts.append(end)
-            return b"".join(parts)
+        def encoded(texts: list[str]) -> list[bytes]:
+            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def ids(texts: list[str]) -> list[bytes]:
+            split = [[text] if any(c in text for c in _SEPARATORS) else text.split() for text in texts]
+            parts = [list(map(known.get, words)) for words in split]
+            open_ = [k for k, found in enumerate(parts) if None in found]
+            new = list({word for k in open_ for word, part in zip(split[k], parts[k]) if part is None})
+            found = dict(zip(new, encoded(new)))
+            for k in open_:
+                parts[k] = [found[word] if part is None else part for word, part in zip(split[k], parts[k])]
+            if len(known) < KNOWN_WORDS:
+                known.update(found)
+            return [b"".join(part) + end for part in parts]
 
         for batch in batches:
             *others, text = batch.columns
-            for row in range(0, len(text), 256):
-                tokens = pa.array([ids(t or "") for t in text.slice(row, 256).to_pylist()], pa.large_binary())
-                yield pa.RecordBatch.from_arrays([*(c.slice(row, 256) for c in others), tokens.cast(pa.binary())],
-                                                 batch.schema.names)
+            for row in range(0, len(text), 128):
+                tokens = pa.array(ids([t or "" for t in text.slice(row, 128).to_pylist()]), pa.binary())
+                yield pa.RecordBatch.from_arrays([*(c.slice(row, 128) for c in others), tokens], batch.schema.names)
     return tokenize
 
 
@@ -179,7 +176,7 @@ def pack(pieces: DataFrame, most_tokens: int = SEQUENCE_TOKENS, most_documents:
                     most_documents or most_tokens, most_cost or most_tokens ** 2, weights, rule)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     # Ranks among the pieces of a length, counted in buckets so that no length is one task's work.
-    buckets = 1 + int(counts["count"].sum()) // 100_000
+    buckets = 1 + int(counts["count"].sum()) // 10_000
     dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64(*map(quoted, others)), F.lit(buckets)))
     within = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(*map(quoted, others)))
     sizes = dealt.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
