@@ -14,7 +14,8 @@ LEAST_WORDS = 8
 
 #: A sentence starts after the white space that follows a full stop, question mark or
 #: exclamation mark, and on every new line.  Splitting there loses no character.
-SENTENCE_START = r"(?<=[.!?…。]\s{1,8})(?=\S)|(?<=\n)(?=\S)"
+#: The cheap conditions come first, as every place of a text is tried.
+SENTENCE_START = r"(?<=\s)(?=\S)(?<=\n|[.!?…。]\s{1,8})"
 
 
 def drop_repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
