@@ -90,7 +90,10 @@ def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Model:
     """The toxicity model fitted on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").filter(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    # The sample is drawn from ids and hashes, so that only its own texts are moved.
+    hashed = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("order"))
+    drawn = toxicity.draw_sample(hashed.join(labels, "doc_id"), "toxic", ["order", "doc_id"])
+    return toxicity.fit_toxicity(docs.join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
