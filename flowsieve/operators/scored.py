@@ -27,17 +27,22 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
                   .select(*KEY, "flow_id", "score").distinct())
 
 
-def minmax_scale(scores: DataFrame, margin: float = MINMAX_MARGIN) -> DataFrame:
-    """p_scaled = (s - min) / (max - min + margin) per model key.
+def per_key(table: DataFrame) -> DataFrame:
+    """``table``, with one row per model key, ready to be joined to scores.
 
-    The extremes are one row per model key.  Up to ``MOST_KEYS`` of them are
-    broadcast, so the scores of a much used model stay spread over all tasks.
+    Up to ``MOST_KEYS`` rows are broadcast, so the scores of a much used model
+    stay spread over all tasks.
     """
+    rows = table.limit(MOST_KEYS + 1).collect()
+    if len(rows) > MOST_KEYS:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
+def minmax_scale(scores: DataFrame, margin: float = MINMAX_MARGIN) -> DataFrame:
+    """p_scaled = (s - min) / (max - min + margin) per model key."""
     ext = scores.groupBy(*KEY).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    rows = ext.limit(MOST_KEYS + 1).collect()
-    if len(rows) <= MOST_KEYS:
-        ext = F.broadcast(scores.sparkSession.createDataFrame(rows, ext.schema))
-    return (scores.join(ext, list(KEY))
+    return (scores.join(per_key(ext), list(KEY))
                   .withColumn("p_scaled", (F.col("score") - F.col("_lo"))
                               / (F.col("_hi") - F.col("_lo") + F.lit(margin)))
                   .drop("_lo", "_hi"))

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import half_even, is_flagged, predicted_label
+from flowsieve.functions.columns import half_even, is_flagged, predicted_label, ratio, truth
 from flowsieve.operators import evaluation as E
 from flowsieve.operators import scored as SC
 from flowsieve.operators.alerts import top_k_per_group, page_of
-from flowsieve.schema import ALERT_CAP, BASELINE_MALICIOUS_PCT, CONTEXT_COLUMNS
-from flowsieve.session import run_dir
+from flowsieve.schema import ALERT_CAP, BASELINE_MALICIOUS_PCT, BENIGN, CONTEXT_COLUMNS, MALICIOUS
+from flowsieve.session import ensure_checkpoint_dir, run_dir
 from flowsieve.sources.files import headed_csv
 from flowsieve.sources.tables import flow_records, read_table
 
@@ -179,6 +179,43 @@ def compare_models_common(spark: SparkSession, data_dir: str, models: Sequence[s
                       F.col("fn").cast("long").alias("fn"))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
+    """Flows whose label every model contradicts: mislabelled rows, or attacks that no model sees."""
+    latest = latest_version_scores(spark, data_dir).filter(F.col("model_name").isin(*models))
+    judged = latest.groupBy("flow_id").agg(F.count(F.lit(1)).alias("_k"), F.sum(is_flagged("p")).alias("_flagged"),
+                                           F.avg("p").alias("mean_p"))
+    agreed = judged.filter((F.col("_k") == len(models)) & F.col("_flagged").isin(0, len(models)))
+    flows = flow_records(spark, data_dir).select("flow_id", "source_file", "line_no", F.col("label").alias("label_raw"),
+                                                 truth("label").alias("y"))
+    answer = F.when(F.col("_flagged") == 0, F.lit(BENIGN)).otherwise(F.lit(MALICIOUS))
+    return (agreed.join(flows, "flow_id").filter((F.col("_flagged") == 0) == (F.col("y") == 1))
+                  .select("flow_id", "source_file", "line_no", "label_raw", "y", answer.alias("predicted"), "mean_p"))
+
+
+def operating_thresholds(spark: SparkSession, data_dir: str, fpr_below: float = 0.05,
+                         accuracy_above: float = 0.90) -> DataFrame:
+    """The lowest threshold of every model key that keeps false positives rare, and what it detects.
+
+    Thresholds are the key's own scores.  Without one below the false-positive
+    target the threshold is null and nothing is flagged.
+    """
+    ensure_checkpoint_dir(spark)
+    hist = E.score_histogram(_scored(spark, data_dir), KEY).checkpoint()
+    totals = SC.per_key(hist.groupBy(*KEY).agg(
+        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"), F.sum(F.col("pos") * is_flagged("p")).alias("_default")))
+    steps = E.running_desc(hist, KEY, "p", ["pos", "neg"]).join(totals, KEY)
+    best = (steps.filter(ratio(F.col("cum_neg"), F.col("_neg")) < fpr_below)
+                 .groupBy(*KEY).agg(F.min(F.struct("p", "cum_pos", "cum_neg")).alias("_best")))
+    flagged = totals.join(best, KEY, "left").select(
+        *KEY, F.col("_best.p").alias("threshold"), F.coalesce("_best.cum_pos", F.lit(0)).alias("tp"),
+        F.coalesce("_best.cum_neg", F.lit(0)).alias("fp"), "_pos", "_neg", "_default")
+    cells = flagged.withColumn("tn", F.col("_neg") - F.col("fp")).withColumn("fn", F.col("_pos") - F.col("tp"))
+    return E.rates(cells).select(
+        *KEY, (F.col("_pos") + F.col("_neg")).alias("n"), "threshold", "tn", "fp", "fn", "tp", "fpr", "recall", "accuracy",
+        ratio(F.col("_default"), F.col("_pos")).alias("recall_default"),
+        ((F.col("fpr") < fpr_below) & (F.col("accuracy") > accuracy_above)).alias("meets_gate"))
+
+
 def _alert_order(p: str = "p", row: str = "flow_id") -> list:
     """Flagged first, then unrounded p descending, then input order."""
     return [F.desc(is_flagged(p)), F.desc(p), F.asc(row)]
