@@ -4,8 +4,8 @@
 * decision tree, random forest, multilayer perceptron: MLlib estimators.
 * RBF SVM: random Fourier features, MLlib ``LinearSVC``, then Platt scaling
   with MLlib ``LogisticRegression`` on the margin.
-* k nearest neighbours: the training rows are the index of the blocked
-  exact neighbour join; p is the (optionally 1/distance weighted) vote.
+* k nearest neighbours: the training rows, of bounded number, are an index
+  on every executor; p is the (optionally 1/distance weighted) vote.
 
 Every model scores a DataFrame lazily and can be saved and loaded.
 """
@@ -24,12 +24,12 @@ from pyspark.ml.classification import (DecisionTreeClassificationModel, Decision
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from flowsieve.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
-from flowsieve.operators.neighbors import knn_join
+from flowsieve.operators.neighbors import nearest_in_index
 from flowsieve.sources.files import read_text, write_text
 
 MLLIB_DEPTH_CAP = 30
@@ -144,35 +144,28 @@ class KnnClassifier:
     def __init__(self, index: DataFrame, features: Sequence[str], k: int, weights: str):
         self.index, self.features, self.k, self.weights = index, list(features), int(k), weights
 
-    def neighbours(self, df: DataFrame, k: int | None = None) -> DataFrame:
-        """The k nearest training rows of each query row, with their labels."""
-        q = df.select("flow_id", *self.features)
-        pairs = knn_join(q, self.index.select("flow_id", *self.features), k or self.k, self.features,
-                         exclude_self=False)
-        return pairs.join(self.index.select(F.col("flow_id").alias("neighbor_id"), F.col("y").alias("_ny")),
-                          "neighbor_id")
+    def neighbours(self, df: DataFrame) -> DataFrame:
+        """``df`` with the ``distances`` and ``labels`` of the k nearest training rows."""
+        return nearest_in_index(df, self.index, self.k, self.features, "y")
 
     @staticmethod
-    def vote(labelled: DataFrame, k: int, weights: str) -> DataFrame:
-        """p per query from its first k labelled neighbours.
+    def vote(k: int, weights: str) -> Column:
+        """p of a row from its first k ``distances`` and ``labels``.
 
         Distance weights are 1/d; when some neighbours are at distance 0,
         they take all the weight.
         """
-        near = labelled.filter(F.col("rank") <= k)
+        near, labels = F.slice("distances", 1, k), F.slice("labels", 1, k)
         if weights == "distance":
-            exact = F.max((F.col("distance") == 0).cast("int")).over(Window.partitionBy("query_id"))
-            near = near.withColumn("_exact", exact)
-            w = F.when(F.col("_exact") == 1, (F.col("distance") == 0).cast("double")) \
-                 .otherwise(F.lit(1.0) / F.col("distance"))
+            share = F.transform(near, lambda d: F.when(F.get("distances", F.lit(0)) == 0, (d == 0).cast("double"))
+                                .otherwise(F.lit(1.0) / d))
         else:
-            w = F.lit(1.0)
-        return (near.withColumn("_w", w)
-                    .groupBy("query_id").agg((F.sum(F.col("_w") * F.col("_ny")) / F.sum("_w")).alias("p")))
+            share = F.transform(near, lambda d: F.lit(1.0))
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+        return total(F.zip_with(share, labels, lambda w, y: w * y)) / total(share)
 
     def score(self, df: DataFrame) -> DataFrame:
-        votes = self.vote(self.neighbours(df), self.k, self.weights)
-        return df.join(votes.withColumnRenamed("query_id", "flow_id"), "flow_id", "left")
+        return self.neighbours(df).withColumn("p", self.vote(self.k, self.weights)).drop("distances", "labels")
 
     def save(self, path: str) -> None:
         self.index.write.parquet(os.path.join(path, "index"))

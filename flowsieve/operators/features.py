@@ -8,10 +8,11 @@ the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -71,37 +72,66 @@ def scaled_columns(features: Sequence[str], mean: np.ndarray, std: np.ndarray) -
 
 
 def centered_gram(df: DataFrame, features: Sequence[str], mean: np.ndarray) -> np.ndarray:
-    """Sum over rows of (x - mean)(x - mean)^T, computed per partition.
+    """Sum over rows of (x - mean)(x - mean)^T, computed per partition."""
+    return centered_grams(df, features, {0: mean}, F.lit(0))[0]
 
-    Each task multiplies its centred block with NumPy and emits the d x d
+
+def centered_grams(df: DataFrame, features: Sequence[str], means: dict[int, np.ndarray],
+                   key: Column) -> dict[int, np.ndarray]:
+    """``centered_gram`` of each group of rows around its own means.
+
+    Each task multiplies its centred blocks with NumPy and emits the d x d
     partial sums in long form; one small aggregate adds the partials.
     """
     d = len(features)
     cols = list(features)
-    mu = mean.astype(np.float64)
 
     def partial(batches):
-        g = np.zeros((d, d))
-        seen = False
+        grams = {}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = pdf[cols].to_numpy(dtype=np.float64) - mu
-            g += x.T @ x
-            seen = True
-        if seen:
-            i, j = np.indices((d, d))
-            yield pd.DataFrame({"i": i.ravel().astype(np.int32), "j": j.ravel().astype(np.int32),
-                                "g": g.ravel()})
-
-    schema = StructType([StructField("i", IntegerType()), StructField("j", IntegerType()),
-                         StructField("g", DoubleType())])
-    sums = (df.select(*cols).mapInPandas(partial, schema)
-              .groupBy("i", "j").agg(F.sum("g").alias("g")).collect())
-    gram = np.zeros((d, d))
+            for group, rows in pdf.groupby("_key"):
+                x = rows[cols].to_numpy(dtype=np.float64) - means[group]
+                grams[group] = grams.get(group, 0.0) + x.T @ x
+        i, j = np.indices((d, d))
+        for group, gram in grams.items():
+            yield pd.DataFrame({"key": np.int32(group), "i": i.ravel().astype(np.int32),
+                                "j": j.ravel().astype(np.int32), "g": gram.ravel()})
+
+    schema = StructType([StructField("key", IntegerType()), StructField("i", IntegerType()),
+                         StructField("j", IntegerType()), StructField("g", DoubleType())])
+    sums = (df.select(key.cast("int").alias("_key"), *cols).mapInPandas(partial, schema)
+              .groupBy("key", "i", "j").agg(F.sum("g").alias("g")).collect())
+    out = {group: np.zeros((d, d)) for group in means}
     for r in sums:
-        gram[r["i"], r["j"]] = r["g"]
-    return gram
+        out[r["key"]][r["i"], r["j"]] = r["g"]
+    return out
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Row count, feature means and centred cross products of some rows."""
+    n: int
+    mean: np.ndarray
+    gram: np.ndarray
+
+    @property
+    def std(self) -> np.ndarray:
+        return np.sqrt(np.diag(self.gram) / max(self.n, 1))
+
+
+def moments_by(df: DataFrame, features: Sequence[str], key: str) -> dict[int, Moments]:
+    """The moments of each group of an integer ``key``, from two passes over all rows."""
+    rows = vector_moments(df, features, [key])
+    grams = centered_grams(df, features, {group: mean for group, _, mean, _ in rows}, F.col(key))
+    return {group: Moments(n, mean, grams[group]) for group, n, mean, _ in rows}
+
+
+def combined_moments(parts: Sequence[Moments]) -> Moments:
+    """The moments of all rows of ``parts`` together."""
+    n, base = sum(p.n for p in parts), parts[0].mean
+    # Differences to one of the means keep the mean of a constant column exact.
+    mean = base + sum(p.n * (p.mean - base) for p in parts) / n
+    return Moments(n, mean, sum(p.gram + p.n * np.outer(p.mean - mean, p.mean - mean) for p in parts))
 
 
 def correlation(df: DataFrame, features: Sequence[str], mean: np.ndarray | None = None) -> np.ndarray:
@@ -111,7 +141,11 @@ def correlation(df: DataFrame, features: Sequence[str], mean: np.ndarray | None
     """
     if mean is None:
         mean, _, _ = scaler_stats(df, features)
-    gram = centered_gram(df, features, mean)
+    return correlation_of(centered_gram(df, features, mean))
+
+
+def correlation_of(gram: np.ndarray) -> np.ndarray:
+    """Pearson correlations from centred cross products."""
     diag = np.sqrt(np.clip(np.diag(gram), 0.0, None))
     with np.errstate(divide="ignore", invalid="ignore"):
         r = gram / np.outer(diag, diag)

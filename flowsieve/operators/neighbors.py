@@ -16,15 +16,20 @@ are broken by the neighbour's id.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 BLOCK_ROWS = 4096
+#: Largest index that is sent to every executor: 400,000 rows of 78 features.
+INDEX_BYTES = 256_000_000
+NO_PAIRS = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "neighbor_id": pd.Series([], dtype="int64"),
+                         "distance": pd.Series([], dtype="float64")})
 
 PAIR_SCHEMA = StructType([StructField("query_id", LongType()), StructField("neighbor_id", LongType()),
                           StructField("distance", DoubleType())])
@@ -62,9 +67,7 @@ def _block_topk(q_ids: np.ndarray, q: np.ndarray, x_ids: np.ndarray, x: np.ndarr
             out_n.append(x_ids[cand][best])
             out_d.append(exact[best])
     if not out_q:
-        return pd.DataFrame({"query_id": pd.Series([], dtype="int64"),
-                             "neighbor_id": pd.Series([], dtype="int64"),
-                             "distance": pd.Series([], dtype="float64")})
+        return NO_PAIRS
     return pd.DataFrame({"query_id": np.concatenate(out_q), "neighbor_id": np.concatenate(out_n),
                          "distance": np.concatenate(out_d)})
 
@@ -133,30 +136,75 @@ def approx_knn_join(df: DataFrame, k: int, features: Sequence[str], id_col: str
     rows are cut into slabs of about ``block_rows`` rows at approximate
     quantiles of the projection, and every row is compared exactly with the
     rows of its own and the two adjacent slabs.  The best k candidates over
-    all directions are kept, each with its true distance.  Work per row is
-    bounded by 3 x ``block_rows`` x ``tables`` comparisons whatever the size.
+    all directions are kept, each with its true distance.
+
+    Equal rows share a projected value and so a slab, however many they are.
+    Slabs of over twice ``block_rows`` are therefore dealt into parts, and a
+    row meets one part of each slab: work per row is bounded by about
+    6 x ``block_rows`` x ``tables`` comparisons whatever the data.
     """
     from pyspark.ml.feature import QuantileDiscretizer
     from flowsieve.operators.features import centered_gram, scaler_stats
 
     cols = list(features)
     mean, _, n = scaler_stats(df, cols)
-    cov = centered_gram(df, cols, mean) / max(n, 1)
+    if n <= 2 * block_rows:
+        return knn_join(df, df, k, cols, id_col)  # one block holds all rows
+    cov = centered_gram(df, cols, mean) / n
     vals, vecs = np.linalg.eigh(cov)
     directions = vecs[:, np.argsort(vals)[::-1][:tables]].T
-    slabs = max(2, math.ceil(n / block_rows))
-    cands = None
-    for t, v in enumerate(directions):
-        proj = sum(F.col(c) * F.lit(float(v[i])) for i, c in enumerate(cols))
-        with_p = df.select(id_col, *cols, proj.alias("_proj"))
-        disc = QuantileDiscretizer(numBuckets=slabs, inputCol="_proj", outputCol="_slab", relativeError=0.001)
-        slabbed = disc.fit(with_p).transform(with_p).withColumn("_slab", F.col("_slab").cast("int"))
-        q = slabbed.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(f"_q{i}") for i, c in enumerate(cols)],
-                           "_slab")
-        x = (slabbed.select(F.col(id_col).alias("_xid"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)],
-                            "_slab", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift"))
-                    .withColumn("_slab", F.col("_slab") + F.col("_shift")).drop("_shift"))
-        part = _cogroup_topk(q, x, ["_slab"], len(cols), k, True)
-        cands = part if cands is None else cands.unionByName(part)
+    slabs = math.ceil(n / block_rows)
+    projections = [sum(F.col(c) * F.lit(float(v[i])) for i, c in enumerate(cols)).alias(f"_p{t}")
+                   for t, v in enumerate(directions)]
+    projected = df.select(id_col, *cols, *projections)
+    cut = QuantileDiscretizer(numBucketsArray=[slabs] * len(directions), relativeError=min(0.001, 0.25 / slabs),
+                              inputCols=[f"_p{t}" for t in range(len(directions))],
+                              outputCols=[f"_s{t}" for t in range(len(directions))]).fit(projected)
+    slab_of = F.array(*[F.col(f"_s{t}").cast("int") for t in range(len(directions))])
+    slabbed = cut.transform(projected).select(id_col, *cols, F.posexplode(slab_of).alias("_table", "_slab"))
+    parts = slabbed.groupBy("_table", "_slab").agg(F.ceil(F.count("*") / F.lit(2 * block_rows)).alias("_parts"))
+    dealt = slabbed.join(parts, ["_table", "_slab"]).withColumn(
+        "_part", F.pmod(F.xxhash64("_table", id_col), F.col("_parts")))
+    keys = ["_table", "_slab", "_part"]
+    q = dealt.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(f"_q{i}") for i, c in enumerate(cols)],
+                     *[F.col(c).alias(c) for c in keys])  # columns of its own, so that the sides can be told apart
+    x = (dealt.select(F.col(id_col).alias("_xid"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)], *keys,
+                      F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift"))
+              .withColumn("_slab", F.col("_slab") + F.col("_shift")).drop("_shift"))
+    cands = _cogroup_topk(q, x, keys, len(cols), k, True)
     best = cands.groupBy("query_id", "neighbor_id").agg(F.min("distance").alias("distance"))
     return _best_k(best, k)
+
+
+def nearest_in_index(df: DataFrame, index: DataFrame, k: int, features: Sequence[str], label: str,
+                     id_col: str = "flow_id") -> DataFrame:
+    """``df`` with the k nearest rows of ``index``, nearest first: arrays ``distances`` and ``labels``.
+
+    The index goes to every executor, so that the rows of ``df`` stay where
+    they are.  It must fit into ``INDEX_BYTES``; ``knn_join`` has no such bound.
+    """
+    cols = list(features)
+    size = index.count() * (len(cols) + 2) * 8
+    if size > INDEX_BYTES:
+        raise ValueError(f"a neighbour index of {size} bytes is too large to send to every executor")
+    rows = index.select(F.col(id_col).cast("long"), F.col(label).cast("double"),
+                        *[F.col(c).cast("double") for c in cols]).orderBy(id_col).toArrow()
+    ids, labels, *values = [column.to_numpy() for column in rows.columns]
+    shared = df.sparkSession.sparkContext.broadcast((ids, labels, np.column_stack(values)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels, x = shared.value
+        for batch in batches:
+            q = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in cols])
+            places = np.arange(len(q))
+            found = pd.concat([_block_topk(places, q, ids[s:s + BLOCK_ROWS], x[s:s + BLOCK_ROWS], k, False)
+                               for s in range(0, len(ids), BLOCK_ROWS)] or [NO_PAIRS])
+            found = found.sort_values(["query_id", "distance", "neighbor_id"]).groupby("query_id").head(k)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(found["query_id"], minlength=len(q)))]).astype(np.int32)
+            near = [found["distance"].to_numpy(), labels[np.searchsorted(ids, found["neighbor_id"])]]
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values, pa.float64())) for values in near]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *lists], [*batch.schema.names, "distances", "labels"])
+
+    schema = StructType([*df.schema.fields, StructField("distances", ArrayType(DoubleType())),
+                         StructField("labels", ArrayType(DoubleType()))])
+    return df.mapInArrow(look_up, schema)

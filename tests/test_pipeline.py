@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.operators import evaluation as E
+from flowsieve.operators import features as FT
 from flowsieve.operators.oversample import oversample_minority
-from flowsieve.operators.pipeline import FlowPipeline, fit_pipeline
+from flowsieve.operators.pipeline import FlowPipeline, fit_pipeline, grid_search, prepare_folds
 
 COLS = ["a", "b", "c", "d", "e"]
 
@@ -36,6 +37,41 @@ def test_oversampling_balances_classes_between_neighbours(spark):
     assert all(50.0 <= r.a <= 55.0 and r.b == 1.0 for r in synth)
 
 
+def test_oversampling_copes_with_masses_of_equal_rows(spark):
+    # Made-up flood: 100,000 equal flows and a few others in the smaller class.
+    flood = spark.range(100_000).selectExpr("id as flow_id", "1 as y", "3.0d as a", "4.0d as b")
+    others = spark.range(100_000, 100_020).selectExpr("id as flow_id", "1 as y", "cast(id % 20 as double) as a", "0.0d as b")
+    benign = spark.range(200_000, 300_500).selectExpr("id as flow_id", "0 as y", "cast(id % 7 as double) as a", "9.0d as b")
+    out = oversample_minority(flood.union(others).union(benign), ["a", "b"])
+    assert {r.y: r["count"] for r in out.groupBy("y").count().collect()} == {0: 100_500, 1: 100_500}
+    assert out.filter("flow_id < 0 and (a is null or b is null or b > 4)").count() == 0
+
+
+def test_moments_of_folds_combine(spark):
+    rng = np.random.default_rng(4)
+    x = np.column_stack([rng.normal(1e6, 1.0, 500), rng.random(500), np.full(500, 7.1)])
+    fold = rng.integers(0, 5, 500)
+    df = spark.createDataFrame([(int(f), *map(float, v)) for f, v in zip(fold, x)], "fold int, a double, b double, c double")
+    parts = FT.moments_by(df, ["a", "b", "c"], "fold")
+    got, rest = FT.combined_moments([m for f, m in parts.items() if f != 2]), x[fold != 2]
+    assert got.n == len(rest) and got.std[2] == 0.0
+    assert got.mean == pytest.approx(rest.mean(0), rel=1e-12)
+    assert got.std[:2] == pytest.approx(rest.std(0)[:2], rel=1e-9)
+    assert FT.correlation_of(got.gram)[0, 1] == pytest.approx(np.corrcoef(rest[:, 0], rest[:, 1])[0, 1], abs=1e-9)
+
+
+def test_grid_search_scores_every_candidate(spark):
+    df = _planted(spark)
+    folds = df.select("flow_id", (F.col("flow_id") % 3).cast("int").alias("fold"))
+    prepared = prepare_folds(df, folds, 3, features=COLS)
+    assert prepared.n_train == 400
+    for kind, grid in [("naive_bayes", [{"var_smoothing": 1e-9}, {"var_smoothing": 1e-7}]),
+                       ("knn", [{"n_neighbors": 5, "weights": "uniform"}, {"n_neighbors": 11, "weights": "distance"}])]:
+        results = grid_search(prepared, kind, grid)
+        assert [r["candidate"] for r in results] == [0, 1] and sum(r["chosen"] for r in results) == 1
+        assert all(0.6 < r["mean_f1"] <= 1.0 for r in results)
+
+
 @pytest.mark.parametrize("kind,params", [("naive_bayes", {"var_smoothing": 1e-9}),
                                          ("decision_tree", {"max_depth": 5, "min_samples_leaf": 1})])
 def test_pipeline_learns_and_survives_reload(spark, kind, params):
