@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.repeats import drop_repeated_runs
 
-#: Two sentences are enough to span a copied passage of fifty words; the least number of
-#: words keeps short phrases that recur by chance.
+#: Passages are found by pairs of sentences, however short; the least number of words in a
+#: whole passage keeps short phrases that recur by chance.
 RUN_SENTENCES = 2
 LEAST_WORDS = 8
 
@@ -20,7 +20,8 @@ SENTENCE_START = r"(?<=\s)(?=\S)(?<=\n|[.!?…。]\s{1,8})"
 
 def drop_repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             width: int = RUN_SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without the sentences that any but the first occurrence of a run covers.
+    """``docs`` without the sentences that any but the first occurrence of a run covers,
+    where those that follow each other have ``least_words`` words in all.
 
     Sentences are compared in lower case, without surrounding white space.  Texts of
     fewer than ``width`` sentences stay as they are.  ``n_units`` and ``n_removed``
