@@ -28,13 +28,14 @@ def has_words(text: Column, least: int) -> Column:
 def drop_repeated_runs(docs: DataFrame, units: Callable[[Column], Column], width: int,
                        comparable: Callable[[Column], Column], separator: str,
                        least_words: int = 0, id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
+                       text_column: str = "text", short_texts: bool = False) -> DataFrame:
     """``docs`` with repeated runs cut from the text, and two new columns.
 
     ``units`` splits a text, ``separator`` joins what is kept, ``comparable`` gives the
     form in which units are compared.  Runs whose units are all blank are never removed,
     nor are stretches of repeated units that hold fewer than ``least_words`` words in
-    all.  ``n_units`` and ``n_removed`` count units before the cut and removed ones;
+    all.  Texts of fewer than ``width`` units stay as they are; with ``short_texts``, all
+    the units of such a text are one run, which equals those of its copies.  ``n_units`` and ``n_removed`` count units before the cut and removed ones;
     columns of those names in ``docs`` are replaced.
 
     Rows that share id and text are one document and get one result.  A null text
@@ -45,9 +46,9 @@ def drop_repeated_runs(docs: DataFrame, units: Callable[[Column], Column], width
     forms = F.transform(units(text), comparable)
     split = docs.filter(text.isNotNull()).select(
         id_.alias("id"), F.xxhash64(text).alias("digest"), forms.alias("forms"))
-    starts = F.sequence(F.lit(0), F.size("forms") - F.lit(width))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("forms") - F.lit(width), F.lit(0)))
     run = [F.get("forms", F.col("start") + F.lit(k)) for k in range(width)]
-    runs = (split.filter(F.size("forms") >= width)
+    runs = (split.filter(F.size("forms") >= (1 if short_texts else width))
             .select("id", "digest", "forms", F.explode(starts).alias("start"))
             .select("id", "digest", "start", F.concat_ws(" ", *run).alias("content"), F.xxhash64(*run).alias("run"))
             .filter(F.trim("content") != ""))

@@ -13,9 +13,11 @@ RUN_SENTENCES = 2
 LEAST_WORDS = 8
 
 #: A sentence starts after the white space that follows a full stop, question mark or
-#: exclamation mark, and on every new line.  Splitting there loses no character.
-#: The cheap conditions come first, as every place of a text is tried.
-SENTENCE_START = r"(?<=\s)(?=\S)(?<=\n|[.!?…。]\s{1,8})"
+#: exclamation mark, and on every new line.  After the marks of scripts without blanks, and
+#: quotes or brackets that close there, it needs no white space.  Splitting there loses no
+#: character.  The cheap conditions come first, as every place of a text is tried.
+SENTENCE_START = (r"(?<=\s)(?=\S)(?<=\n|[.!?…。！？｡]\s{1,8})"
+                  r"|(?<=[。！？｡」』”’）])(?=[^\s。！？｡」』”’）])(?<=[。！？｡][」』”’）]{0,4})")
 
 
 def drop_repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -23,10 +25,10 @@ def drop_repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_col
     """``docs`` without the sentences that any but the first occurrence of a run covers,
     where those that follow each other have ``least_words`` words in all.
 
-    Sentences are compared in lower case, without surrounding white space.  Texts of
-    fewer than ``width`` sentences stay as they are.  ``n_units`` and ``n_removed``
-    count sentences.  For nulls and repeated rows see ``drop_repeated_runs``.
+    Sentences are compared in lower case, without surrounding white space.  A text
+    of fewer than ``width`` sentences is compared as a whole with others of that kind.
+    ``n_units`` and ``n_removed`` count sentences.  For nulls and repeated rows see ``drop_repeated_runs``.
     """
     return drop_repeated_runs(docs, lambda text: F.split(text, SENTENCE_START, -1), width,
                               lambda sentence: F.lower(F.trim(sentence, F.lit(" \t\r\n"))),
-                              "", least_words, id_column, text_column)
+                              "", least_words, id_column, text_column, short_texts=True)
