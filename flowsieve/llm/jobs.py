@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm import decontamination, lines, near, packing, secrets, sentences, suffixes, topk, toxicity, warc
+from flowsieve.llm.tables import written
 from flowsieve.sources.tables import read_table
 
 #: Texts that score at least this much are called toxic.
@@ -92,8 +93,9 @@ def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Model:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     # The sample is drawn from ids and hashes, so that only its own texts are moved.
     hashed = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("order"))
-    drawn = toxicity.draw_sample(hashed.join(labels, "doc_id"), "toxic", ["order", "doc_id"])
-    return toxicity.fit_toxicity(docs.join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id"))
+    drawn = toxicity.draw_sample(hashed.join(labels, "doc_id"), "toxic")
+    sample = docs.join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id")
+    return toxicity.fit_toxicity(written(sample, "toxicity-sample"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

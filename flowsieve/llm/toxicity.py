@@ -166,20 +166,25 @@ def text_scores(model: Model, words: Words) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def draw_sample(rows: DataFrame, label_column: str, order: list[str], sample: int = SAMPLE_TEXTS) -> DataFrame:
-    """The first ``sample`` rows by ``order`` of each label, 0 and 1."""
-    drawn = [rows.filter(quoted(label_column) == k).orderBy(*order).limit(sample) for k in (0, 1)]
+def draw_sample(rows: DataFrame, label_column: str, sample: int = SAMPLE_TEXTS) -> DataFrame:
+    """One row for each of the first ``sample`` texts of each label, 0 and 1, by ``order``, a hash
+    of the text.  Copies would fill the sample with a few texts."""
+    texts = rows.dropDuplicates([label_column, "order"])
+    drawn = [texts.filter(quoted(label_column) == k).orderBy("order").limit(sample) for k in (0, 1)]
     return drawn[0].union(drawn[1])
 
 
 def fit_toxicity(texts: DataFrame, text_column: str = "text", label_column: str = "toxic",
                  sample: int = SAMPLE_TEXTS) -> Model:
-    """A model fitted on at most ``sample`` rows with label 1 and as many with label 0, drawn by
-    a hash of the text.  Rows with a null text or another label are passed over."""
+    """A model fitted on at most ``sample`` distinct texts with label 1 and as many with label 0,
+    drawn by a hash of the text.  Rows with a null text or another label are passed over."""
     text, label = quoted(text_column), quoted(label_column)
     known = texts.filter(text.isNotNull() & label.isin(0, 1)).select(
         F.substring(text, 1, SAMPLE_BYTES).alias("text"), label.cast("int").alias("label"), F.xxhash64(text).alias("order"))
-    rows = draw_sample(known, "label", ["order", "text"], sample).toArrow()
+    # Drawn from hashes, so that only the texts of the sample are moved.
+    drawn = draw_sample(known.drop("text"), "label", sample)
+    rows = known.join(F.broadcast(drawn), ["label", "order"]).dropDuplicates(["label", "order"]).toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("order", "ascending")])
     return train(rows.column("text").to_pylist(), rows.column("label").to_numpy())
 
 
