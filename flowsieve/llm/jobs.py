@@ -92,7 +92,8 @@ def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Model:
     labels = read_table(spark, data_dir, "labels").filter(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     # The sample is drawn from ids and hashes, so that only its own texts are moved.
-    hashed = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("order"))
+    hashed = docs.filter("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("order"), F.octet_length("text").alias("size"))
     drawn = toxicity.draw_sample(hashed.join(labels, "doc_id"), "toxic")
     sample = docs.join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id")
     return toxicity.fit_toxicity(written(sample, "toxicity-sample"))

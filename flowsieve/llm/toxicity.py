@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.tables import quoted
@@ -23,10 +23,10 @@ NGRAMS = (4, 5, 6)
 BUCKET_BITS = 18
 DIMENSIONS = 4
 PASSAGE_WORDS = 40
-#: The classifier is fitted on at most so many labelled texts of each class, and on at most
-#: so many bytes of each of them; every text is scored whole.
+#: The classifier is fitted on at most so many labelled texts of each class, of at most so
+#: many bytes in all, as the driver holds them.  Texts are learnt and scored whole.
 SAMPLE_TEXTS = 2_000
-SAMPLE_BYTES = 20_000
+SAMPLE_BYTES = 40_000_000
 ROUNDS, WARM_UP, RATE = 120, 20, 0.1
 
 
@@ -168,10 +168,12 @@ def text_scores(model: Model, words: Words) -> np.ndarray:
 
 def draw_sample(rows: DataFrame, label_column: str, sample: int = SAMPLE_TEXTS) -> DataFrame:
     """One row for each of the first ``sample`` texts of each label, 0 and 1, by ``order``, a hash
-    of the text.  Copies would fill the sample with a few texts."""
+    of the text.  Copies would fill the sample with a few texts.  Where the ``size`` of a label's
+    texts adds up to more than ``SAMPLE_BYTES``, the longest are left out."""
     texts = rows.dropDuplicates([label_column, "order"])
     drawn = [texts.filter(quoted(label_column) == k).orderBy("order").limit(sample) for k in (0, 1)]
-    return drawn[0].union(drawn[1])
+    total = F.sum("size").over(Window.partitionBy(quoted(label_column)).orderBy("size", "order"))
+    return drawn[0].union(drawn[1]).withColumn("total", total).filter(F.col("total") <= SAMPLE_BYTES).drop("total")
 
 
 def fit_toxicity(texts: DataFrame, text_column: str = "text", label_column: str = "toxic",
@@ -180,10 +182,10 @@ def fit_toxicity(texts: DataFrame, text_column: str = "text", label_column: str
     drawn by a hash of the text.  Rows with a null text or another label are passed over."""
     text, label = quoted(text_column), quoted(label_column)
     known = texts.filter(text.isNotNull() & label.isin(0, 1)).select(
-        F.substring(text, 1, SAMPLE_BYTES).alias("text"), label.cast("int").alias("label"), F.xxhash64(text).alias("order"))
+        text.alias("text"), label.cast("int").alias("label"), F.xxhash64(text).alias("order"), F.octet_length(text).alias("size"))
     # Drawn from hashes, so that only the texts of the sample are moved.
     drawn = draw_sample(known.drop("text"), "label", sample)
-    rows = known.join(F.broadcast(drawn), ["label", "order"]).dropDuplicates(["label", "order"]).toArrow()
+    rows = known.join(F.broadcast(drawn.drop("size")), ["label", "order"]).dropDuplicates(["label", "order"]).toArrow()
     rows = rows.sort_by([("label", "ascending"), ("order", "ascending")])
     return train(rows.column("text").to_pylist(), rows.column("label").to_numpy())
 
