@@ -84,6 +84,10 @@ def read_record(data: bytes, at: int) -> tuple[dict[str, str], dict[str, str], b
     return own, headers(end + 4, http_end), data[http_end + 4:stop], stop + 4
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def _record_id(key: str) -> str:
     return f"urn:page:{quote(key, safe='')}"
 
@@ -118,7 +122,7 @@ def _write(folder: str):
                     name = f"{uuid.uuid4().hex}.warc.zst"
                     file = store.open_output_stream(f"{base}/{name}", compression=None)
                 payload = (html or "").encode("utf-8", "surrogatepass")
-                digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                digest = payload_digest(payload)
                 rows.append((key, name, len(frames), len(frame)))
                 frame += warc_record(_record_id(key), url, payload, digest, original and _record_id(original))
                 if len(frame) >= FRAME_BYTES:
@@ -180,8 +184,11 @@ def _read(folder: str, with_payload: bool):
                 file.seek(begin)
                 data, at = unpack.decompress(file.read(packed), plain), (name, frame)
             own, http, payload, _ = read_record(data, offset)
+            size, digest = int(http["content-length"]), own["warc-payload-digest"].removeprefix("sha1:")
+            if own["warc-type"] == "response" and (len(payload), payload_digest(payload)) != (size, digest):
+                raise ValueError(f"the payload of record {key!r} in {name} differs from its headers")
             out.append((key, own["warc-type"], own["warc-target-uri"], payload if with_payload else None,
-                        int(http["content-length"]), own["warc-payload-digest"].removeprefix("sha1:"),
+                        size, digest,
                         unquote(own["warc-refers-to"][len("<urn:page:"):-1]) if "warc-refers-to" in own else None))
         return pa.Table.from_pylist([dict(zip(_RECORD.names, row)) for row in out], _RECORD)
     return read
@@ -190,7 +197,8 @@ def _read(folder: str, with_payload: bool):
 def read_archives(folder: str, index: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records that ``index`` lists, read from their frames: ``key``, ``record_type``,
     ``url``, ``payload``, ``payload_bytes`` and ``payload_digest`` of the full payload, and
-    ``refers_to`` (the key of the record that has it).  A revisit's own payload is empty."""
+    ``refers_to`` (the key of the record that has it).  A revisit's own payload is empty.
+    A payload whose length or digest differs from its headers is an error."""
     # One task reads a stretch of frames of a file.
     found = index.groupBy("file", F.floor(F.col("frame") / 64).alias("stretch")).applyInArrow(
         _read(folder, with_payload),
