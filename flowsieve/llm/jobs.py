@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import decontamination, lines, near, packing, secrets, sentences, suffixes, topk, toxicity, warc
+from flowsieve.llm import (decontamination, lines, near, packing, search, secrets, sentences, suffixes, topk, toxicity,
+                           warc)
 from flowsieve.llm.tables import written
 from flowsieve.sources.tables import read_table
 
@@ -117,3 +118,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and how many partners it has."""
     similar = near.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return similar.select(F.col("id").alias("doc_id"), F.col("group_id").alias("class_id"), "n_links", "is_first")
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
