@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import (decontamination, lines, near, packing, search, secrets, sentences, suffixes, topk, toxicity,
-                           warc)
+from flowsieve.llm import (alignment, decontamination, lines, near, packing, search, secrets, sentences, suffixes, topk,
+                           toxicity, warc)
 from flowsieve.llm.tables import written
 from flowsieve.sources.tables import read_table
 
@@ -123,3 +123,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match the words of each benchmark item best."""
     return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document, with a digest of the groups."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), *files, kept=lambda groups: F.when(
+        groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
