@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import (alignment, decontamination, lines, near, packing, search, secrets, sentences, suffixes, topk,
+from flowsieve.llm import (alignment, decontamination, language, lines, near, packing, search, secrets, sentences, suffixes, topk,
                            toxicity, warc)
 from flowsieve.llm.tables import written
 from flowsieve.sources.tables import read_table
@@ -132,3 +132,11 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
         groups == "", "").otherwise(F.sha2(groups, 256)))
     return aligned.withColumnRenamed("groups", "groups_sha256").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to models that learn from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    pieces_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = language.score_language(read_table(spark, data_dir, "documents"), ~held_out, pieces_file)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -15,6 +15,10 @@ import pyarrow as pa
 WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0
                        for b in range(256)], np.uint8)
 
+#: The same for words that are parted by white space alone.  255 stands for 0; no text in UTF-8 holds it.
+SPACED_WORD_BYTES = np.array([0 if b == 32 or 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b or 255
+                              for b in range(256)], np.uint8)
+
 #: Texts are worked on in slices of about so many bytes, which bounds the memory of a task.
 SLICE_BYTES = 1 << 20
 
@@ -45,9 +49,9 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> Words:
     """The words of a slice; none crosses from one text into the next."""
-    data = WORD_BYTES[data]
+    data = word_bytes[data]
     inside = data != 0
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
