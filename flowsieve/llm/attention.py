@@ -19,7 +19,7 @@ TOGETHER = 64
 PREDICTED = 1 << 15
 #: Training: windows in a step, steps, and how far a step goes at first.
 BATCH = 256
-STEPS = 600
+STEPS = 400
 RATE = 0.01
 
 
