@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.words import mixed
 
 #: Keys, repeats included, after which a run ends.  A document is never split.
-RUN_KEYS = 1 << 22
+RUN_KEYS = 1 << 21
 #: One part takes the keys of so many bytes of text.
 PART_BYTES = 1 << 27
 #: Keys that a run adds to the merge at a time.
