@@ -1,9 +1,10 @@
 """Classifiers behind one interface: fit on (y, feature columns), score to ``p``.
 
 * naive Bayes: closed form from one grouped aggregate (own code, exact).
-* decision tree, random forest, multilayer perceptron: MLlib estimators.
+* decision tree, random forest: MLlib estimators.
+* multilayer perceptron: distributed gradients with an L2 penalty (own code).
 * RBF SVM: random Fourier features, MLlib ``LinearSVC``, then Platt scaling
-  with MLlib ``LogisticRegression`` on the margin.
+  with MLlib ``LogisticRegression`` on the margins of rows held out from the SVM.
 * k nearest neighbours: the training rows, of bounded number, are an index
   on every executor; p is the (optionally 1/distance weighted) vote.
 
@@ -19,8 +20,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
                                        LinearSVC, LinearSVCModel, LogisticRegression,
-                                       LogisticRegressionModel, MultilayerPerceptronClassificationModel,
-                                       MultilayerPerceptronClassifier, RandomForestClassificationModel,
+                                       LogisticRegressionModel, RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -30,7 +30,9 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from flowsieve.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from flowsieve.operators.neighbors import nearest_in_index
+from flowsieve.operators.perceptron import Perceptron, fit_perceptrons
 from flowsieve.sources.files import read_text, write_text
+from flowsieve.sources.tables import unused
 
 MLLIB_DEPTH_CAP = 30
 # Node statistics gathered per pass when growing deep trees; with node-id
@@ -39,7 +41,6 @@ TREE_MEMORY_MB = 1024
 MLLIB_CLASSES = {
     "decision_tree": DecisionTreeClassificationModel,
     "random_forest": RandomForestClassificationModel,
-    "mlp": MultilayerPerceptronClassificationModel,
 }
 
 
@@ -47,6 +48,11 @@ def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_v", handleInvalid="keep").transform(df)
 
 
+def assembled_rows(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Feature vectors and truth, as MLlib's estimators read them."""
+    return _assemble(train, features).select("_v", F.col("y").cast("double").alias("_y"))
+
+
 def _depth(value) -> int:
     """Unlimited depth (None) and depths beyond MLlib's cap map to the cap."""
     return MLLIB_DEPTH_CAP if value is None else min(int(value), MLLIB_DEPTH_CAP)
@@ -89,6 +95,77 @@ class MLlibClassifier:
         return MLlibClassifier(meta["kind"], model, meta["kept"])
 
 
+class PerceptronClassifier:
+    """A multilayer perceptron over feature columns."""
+
+    kind = "mlp"
+
+    def __init__(self, features: Sequence[str], network: Perceptron, weights: np.ndarray):
+        self.features, self.network, self.weights = list(features), network, weights
+
+    def score(self, df: DataFrame) -> DataFrame:
+        cols, network, weights = self.features, self.network, self.weights
+        keep = [c for c in df.columns if c not in cols and c != "p"]
+        schema = StructType([*(df.schema[c] for c in keep), StructField("p", DoubleType())])
+
+        def chances(batches):
+            for pdf in batches:
+                odds = network.odds(weights, pdf[cols].to_numpy(np.float64))[-1][:, 0]
+                yield pdf[keep].assign(p=1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+
+        return df.mapInPandas(chances, schema)
+
+    def save(self, path: str) -> None:
+        write_text(os.path.join(path, "perceptron.json"), json.dumps(
+            {"sizes": self.network.sizes[:-1], "weights": self.weights.tolist()}))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, meta: dict) -> "PerceptronClassifier":
+        saved = json.loads(read_text(os.path.join(path, "perceptron.json"), spark))
+        return PerceptronClassifier(meta["kept"], Perceptron(saved["sizes"]), np.array(saved["weights"]))
+
+
+#: A forest is grown in parts of so many trees, so that a smaller one is the first part of a larger one.
+FOREST_PART = 100
+
+
+class ForestClassifier:
+    """A forest whose parts vote by their numbers of trees."""
+
+    kind = "random_forest"
+
+    def __init__(self, parts: list[MLlibClassifier]):
+        self.parts = parts
+
+    def importances(self) -> np.ndarray:
+        """Impurity importance of each feature, over all trees."""
+        trees = [part.model.getNumTrees for part in self.parts]
+        return np.average([part.model.featureImportances.toArray() for part in self.parts], axis=0, weights=trees)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        votes, trees = [unused(df.columns, f"part{k}") for k in range(len(self.parts))], 0
+        for part, vote in zip(self.parts, votes):
+            df = part.score(df).withColumnRenamed("p", vote)
+            trees += part.model.getNumTrees
+        mean = sum(F.col(vote) * part.model.getNumTrees for part, vote in zip(self.parts, votes)) / trees
+        return df.withColumn("p", mean).drop(*votes)
+
+    def save(self, path: str) -> None:
+        for k, part in enumerate(self.parts):
+            part.save(os.path.join(path, f"part{k}"))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, meta: dict) -> "ForestClassifier":
+        return ForestClassifier([MLlibClassifier.load(spark, os.path.join(path, f"part{k}"), meta)
+                                 for k in range(len(forest_parts(meta["params"])))])
+
+
+def forest_parts(params: dict) -> list[dict]:
+    """The parameters of each part of a forest; ``part`` is its number."""
+    trees = int(params.get("n_estimators", 100))
+    return [params | {"n_estimators": min(FOREST_PART, trees - k), "part": k // FOREST_PART} for k in range(0, trees, FOREST_PART)]
+
+
 class SvmRbfClassifier:
     """RBF kernel approximated by random Fourier features, linear SVM, Platt scaling."""
 
@@ -178,7 +255,7 @@ class KnnClassifier:
 
 
 LOADERS = {"naive_bayes": NaiveBayesClassifier.load, "decision_tree": MLlibClassifier.load,
-           "random_forest": MLlibClassifier.load, "mlp": MLlibClassifier.load,
+           "random_forest": ForestClassifier.load, "mlp": PerceptronClassifier.load,
            "svm_rbf": SvmRbfClassifier.load, "knn": KnnClassifier.load}
 
 
@@ -190,7 +267,7 @@ def fit_classifier(kind: str, params: dict, train: DataFrame, features: Sequence
     if kind == "knn":
         return KnnClassifier(train.select("flow_id", "y", *features), features, int(params["n_neighbors"]),
                              params["weights"])
-    data = _assemble(train, features).select("_v", F.col("y").cast("double").alias("_y"))
+    data = assembled_rows(train, features)
     if kind == "decision_tree":
         est = DecisionTreeClassifier(featuresCol="_v", labelCol="_y", impurity="gini",
                                      maxDepth=_depth(params.get("max_depth")),
@@ -198,24 +275,31 @@ def fit_classifier(kind: str, params: dict, train: DataFrame, features: Sequence
                                      cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB, seed=seed)
         return MLlibClassifier(kind, est.fit(data), features)
     if kind == "random_forest":
-        est = RandomForestClassifier(featuresCol="_v", labelCol="_y", impurity="gini",
-                                     numTrees=int(params.get("n_estimators", 100)),
-                                     maxDepth=_depth(params.get("max_depth")),
-                                     minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
-                                     featureSubsetStrategy="sqrt", maxBins=64, cacheNodeIds=True,
-                                     maxMemoryInMB=TREE_MEMORY_MB, seed=seed)
-        return MLlibClassifier(kind, est.fit(data), features)
+        return ForestClassifier([fit_forest_part(part, data, features, seed) for part in forest_parts(params)])
     if kind == "mlp":
-        hidden = list(params.get("hidden_layer_sizes", [64]))
-        est = MultilayerPerceptronClassifier(featuresCol="_v", labelCol="_y",
-                                             layers=[len(features), *hidden, 2],
-                                             maxIter=int(params.get("max_iter", 80)), seed=seed)
-        return MLlibClassifier(kind, est.fit(data), features)
+        return fit_perceptron_grid([params], train, features, seed)[0]
     if kind == "svm_rbf":
         return _fit_svm(params, train, features, seed)
     raise ValueError(f"unknown classifier {kind!r}")
 
 
+def fit_perceptron_grid(grid: Sequence[dict], train: DataFrame, features: Sequence[str], seed: int) -> list[PerceptronClassifier]:
+    """A perceptron for each of ``grid``, fitted together."""
+    settings = [(params.get("hidden_layer_sizes", [64]), float(params.get("alpha", 1e-4))) for params in grid]
+    steps = max(int(params.get("max_iter", 80)) for params in grid)
+    return [PerceptronClassifier(features, *fit) for fit in fit_perceptrons(train, features, settings, steps, seed=seed)]
+
+
+def fit_forest_part(params: dict, data: DataFrame, features: Sequence[str], seed: int) -> MLlibClassifier:
+    """One of the ``forest_parts``, fitted on assembled rows; each part draws its own trees."""
+    est = RandomForestClassifier(featuresCol="_v", labelCol="_y", impurity="gini", numTrees=params["n_estimators"],
+                                 maxDepth=_depth(params.get("max_depth")),
+                                 minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
+                                 featureSubsetStrategy="sqrt", maxBins=64, cacheNodeIds=True,
+                                 maxMemoryInMB=TREE_MEMORY_MB, seed=seed + 1000 * params["part"])
+    return MLlibClassifier("random_forest", est.fit(data), features)
+
+
 def _fit_svm(params: dict, train: DataFrame, features: list[str], seed: int) -> SvmRbfClassifier:
     d = len(features)
     gamma = params.get("gamma", "scale")
@@ -231,12 +315,15 @@ def _fit_svm(params: dict, train: DataFrame, features: list[str], seed: int) ->
     w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(n_components, d))
     b = rng.uniform(0.0, 2.0 * np.pi, size=n_components)
     shell = SvmRbfClassifier(features, w, b, None, None)
-    z = shell._fourier(train.select("y", *features)).withColumn("_y", F.col("y").cast("double"))
-    n = train.count()
+    # A fifth of the rows, by a hash of their values, calibrates the margins of an SVM that has not seen them.
+    held_out = F.pmod(F.xxhash64(*features), F.lit(5)) == 0
+    rows = train.select("y", *features)
+    z = shell._fourier(rows.filter(~held_out)).withColumn("_y", F.col("y").cast("double"))
+    n = rows.filter(~held_out).count()
     c = float(params.get("C", 1.0))
     svm = LinearSVC(featuresCol="_v", labelCol="_y", regParam=1.0 / (c * max(n, 1)), maxIter=100).fit(z)
     shell.svm = svm
-    margins = shell._margin(train.select("y", *features)).withColumn("_y", F.col("y").cast("double"))
+    margins = shell._margin(rows.filter(held_out)).withColumn("_y", F.col("y").cast("double"))
     platt = LogisticRegression(featuresCol="_mv", labelCol="_y", maxIter=100).fit(margins)
     shell.platt = platt
     return shell

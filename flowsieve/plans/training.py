@@ -8,7 +8,6 @@ all training rows, tests it, and saves the model with its run record.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
 import os
@@ -25,7 +24,8 @@ from flowsieve.operators.pipeline import (FlowPipeline, PreparedFolds, fit_pipel
 from flowsieve.plans.flows import SEED, staged_split
 from flowsieve.schema import FEATURES
 from flowsieve.session import ensure_checkpoint_dir, run_dir
-from flowsieve.sources.files import exists, read_text, write_text
+from flowsieve.sources.files import add_text, added_texts
+from flowsieve.sources.saves import load_record, model_dir, save_run
 from flowsieve.sources.tables import flow_records, stage_flows
 
 # Tuning grids per model, in candidate order.
@@ -48,19 +48,16 @@ RECORD_SCHEMA = ("name string, best_params map<string,string>, best_cv_score dou
                  "f1 double, auc double, tpr double, fpr double, tn bigint, fp bigint, fn bigint, tp bigint")
 
 
-def effective_params(kind: str):
+def effective_params():
     """Key of the parameters the fitted model actually sees.
 
     MLlib trees stop at depth 30, so 'unlimited', 30 and 40 train the same
-    model; such candidates are fitted once.  L2 strength is not an MLlib
-    perceptron parameter, so it does not change the fit.
+    model; such candidates are fitted once.
     """
     def key(p: dict) -> str:
         q = dict(p)
         if "max_depth" in q:
             q["max_depth"] = 30 if q["max_depth"] is None else min(int(q["max_depth"]), 30)
-        if kind == "mlp":
-            q.pop("alpha", None)
         return json.dumps(q, sort_keys=True)
     return key
 
@@ -80,42 +77,6 @@ def _record(name: str, params: dict, cv: float | None, seconds: float, n_train:
             **{k: int(m[k]) for k in ("tn", "fp", "fn", "tp")}}
 
 
-def save_run(model: FlowPipeline | None, record: dict, out_dir: str) -> None:
-    """Write the model folder and ``<name>_metrics.json`` with the saved date."""
-    today = dt.date.today().isoformat()
-    if model is not None:
-        model.meta.update({"version": f"{record['name']}-v1", "trained_at": today})
-        model.save(os.path.join(out_dir, record["name"]))
-    body = {k: v for k, v in record.items() if k not in ("accuracy", "precision", "recall", "f1", "auc", "tpr",
-                                                          "fpr", "tn", "fp", "fn", "tp")}
-    body["best_params"] = {k: _json_value(v) for k, v in record["best_params"].items()}
-    body["test_metrics"] = {k: record[k] for k in ("accuracy", "precision", "recall", "f1", "auc", "tpr", "fpr")}
-    body["test_metrics"]["confusion_matrix"] = {k: record[k] for k in ("tn", "fp", "fn", "tp")}
-    body["saved_at"] = today
-    write_text(os.path.join(out_dir, f"{record['name']}_metrics.json"), json.dumps(body, indent=2))
-
-
-def _json_value(text: str):
-    try:
-        return json.loads(text)
-    except (TypeError, ValueError):
-        return text
-
-
-def load_record(out_dir: str, name: str) -> dict | None:
-    path = os.path.join(out_dir, f"{name}_metrics.json")
-    if not exists(path):
-        return None
-    body = json.loads(read_text(path))
-    tm = body["test_metrics"]
-    return {"name": body["name"], "best_params": {k: (v if isinstance(v, str) else json.dumps(v))
-                                                  for k, v in body["best_params"].items()},
-            "best_cv_score": body["best_cv_score"], "fit_seconds": body["fit_seconds"],
-            "n_train_used": body["n_train_used"], "n_test": body["n_test"],
-            **{k: tm[k] for k in ("accuracy", "precision", "recall", "f1", "auc", "tpr", "fpr")},
-            **tm["confusion_matrix"]}
-
-
 def prepare_training(spark: SparkSession, train: DataFrame, kind: str | None = None,
                      seed: int = SEED) -> PreparedFolds:
     """Cut the training rows where ``kind`` needs a cap, then prepare 5 stratified folds."""
@@ -129,7 +90,7 @@ def prepare_training(spark: SparkSession, train: DataFrame, kind: str | None = N
 
 def tune_and_test(spark: SparkSession, kind: str, train: DataFrame, test: DataFrame, out_dir: str | None,
                   grid: list[dict] | None = None, seed: int = SEED,
-                  prepared: PreparedFolds | None = None) -> tuple[dict, FlowPipeline, list[dict]]:
+                  prepared: PreparedFolds | None = None, run: int = 1) -> tuple[dict, FlowPipeline, list[dict]]:
     """Grid-search ``kind`` on ``train``, refit the winner, test it and save it.
 
     ``prepared`` (folds already preprocessed) is reused when given and the
@@ -138,20 +99,20 @@ def tune_and_test(spark: SparkSession, kind: str, train: DataFrame, test: DataFr
     t0 = time.perf_counter()
     if prepared is None or (kind in TRAIN_CAPS and TRAIN_CAPS[kind] < prepared.n_train):
         prepared = prepare_training(spark, train, kind, seed)
-    results = grid_search(prepared, kind, grid or GRIDS[kind], seed=seed, effective=effective_params(kind))
+    results = grid_search(prepared, kind, grid or GRIDS[kind], seed=seed, effective=effective_params())
     best = next(r for r in results if r["chosen"])
     model = refit_best(prepared, kind, best["params"], seed=seed)
     seconds = time.perf_counter() - t0
     metrics = test_metrics(model, test)
     record = _record(kind, best["params"], best["mean_f1"], seconds, prepared.n_train, metrics["n"], metrics)
     if out_dir:
-        save_run(model, record, out_dir)
+        save_run(model, record | {"run": run}, out_dir)
     return record, model, results
 
 
-def records_frame(spark: SparkSession, records: list[dict]) -> DataFrame:
-    cols = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in records], RECORD_SCHEMA)
+def records_frame(spark: SparkSession, records: list[dict], schema: str = RECORD_SCHEMA) -> DataFrame:
+    cols = [c.split()[0] for c in schema.split(", ")]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in records], schema)
 
 
 def train_model(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None = None) -> DataFrame:
@@ -196,55 +157,63 @@ def grid_search_cv(spark: SparkSession, data_dir: str, kind: str = "naive_bayes"
     ensure_checkpoint_dir(spark)
     train, _ = _split_parts(spark, data_dir, None)
     prepared = prepare_training(spark, train, kind)
-    results = grid_search(prepared, kind, GRIDS[kind], seed=SEED, effective=effective_params(kind))
+    results = grid_search(prepared, kind, GRIDS[kind], seed=SEED, effective=effective_params())
     rows = [(r["candidate"], text_params(r["params"]), r["mean_f1"], r["std_f1"], r["rank"], r["chosen"])
             for r in results]
     return spark.createDataFrame(rows, "candidate int, params map<string,string>, mean_f1 double, std_f1 double, "
                                        "rank int, chosen boolean")
 
 
+def _train_full(spark: SparkSession, data_dir: str, out_dir: str, models: tuple[str, ...]) -> list[dict]:
+    """Run records of all models in ``out_dir``, after training those that are not saved there."""
+    # The number of this run in the folder: each run leaves a note when it starts.
+    notes = os.path.join(out_dir, "runs")
+    run = 1 + len(added_texts(notes, spark))
+    add_text(notes, "started", spark)
+    # A restarted job reuses the first staged split that was finished.
+    splits = os.path.join(out_dir, "split")
+    if not added_texts(splits, spark):
+        staged_dir = run_dir(spark, "staged")
+        staged_split(spark, data_dir, staged_dir)
+        add_text(splits, f"{staged_dir}/", spark)  # the slash ends a whole name
+    staged = spark.read.parquet(min(text for text in added_texts(splits, spark) if text.endswith("/")))
+    train, test = _split_parts(spark, data_dir, staged)
+    records = {kind: load_record(out_dir, kind, spark) for kind in (*models, ENSEMBLE)}
+    prepared = None
+    for kind in models:
+        if records[kind] is None:
+            # One fold preparation serves every model without a smaller cap.
+            prepared = prepared or prepare_training(spark, train)
+            tune_and_test(spark, kind, train, test, out_dir, prepared=prepared, run=run)
+            records[kind] = load_record(out_dir, kind, spark)
+    if records[ENSEMBLE] is None and all(records.get(kind) for kind in ("random_forest", "mlp")):
+        save_run(None, soft_vote_record(spark, out_dir, test) | {"run": run}, out_dir)
+        records[ENSEMBLE] = load_record(out_dir, ENSEMBLE, spark)
+    return [record for record in records.values() if record]
+
+
 def train_full_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       models: tuple[str, ...] = MODEL_ORDER) -> DataFrame:
     """Train every model and the forest + perceptron soft-voting ensemble.
 
-    Models whose folder and run record already exist in ``out_dir`` are
+    Models that were saved whole in ``out_dir``, with their run records, are
     skipped, so a restarted job continues where it stopped.
     """
-    out_dir = out_dir or run_dir(spark, "models")
-    # A restarted job reuses its own staged split, which is whole once the record names it.
-    record_file = os.path.join(out_dir, "_staged.txt")
-    if exists(record_file, spark):
-        staged = spark.read.parquet(read_text(record_file, spark).strip())
-    else:
-        staged_dir = run_dir(spark, "staged")
-        staged = staged_split(spark, data_dir, staged_dir)
-        write_text(record_file, staged_dir, spark)
-    train, test = _split_parts(spark, data_dir, staged)
-    records = []
-    prepared = None
-    for kind in models:
-        done = load_record(out_dir, kind)
-        if done is not None and exists(os.path.join(out_dir, kind, "pipeline.json")):
-            records.append(done)
-            continue
-        if prepared is None:
-            # One fold preparation serves every model without a smaller cap.
-            prepared = prepare_training(spark, train)
-        record, _, _ = tune_and_test(spark, kind, train, test, out_dir, prepared=prepared)
-        records.append(record)
-    if all(exists(os.path.join(out_dir, m, "pipeline.json")) for m in ("random_forest", "mlp")):
-        rec = load_record(out_dir, ENSEMBLE)
-        if rec is None:
-            rec = soft_vote_record(spark, out_dir, test)
-            save_run(None, rec, out_dir)
-        records.append(rec)
-    return records_frame(spark, records)
+    return records_frame(spark, _train_full(spark, data_dir, out_dir or run_dir(spark, "models"), models))
+
+
+def resume_full_training(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Finish the training run that was stopped in ``out_dir``: test metrics per model, and in which ``run``
+    of this folder the model was fitted."""
+    columns = ("name string, run int, n_train_used bigint, n_test bigint, accuracy double, precision double, recall double, "
+               "f1 double, auc double, tpr double, fpr double, tn bigint, fp bigint, fn bigint, tp bigint")
+    return records_frame(spark, _train_full(spark, data_dir, out_dir, MODEL_ORDER), columns)
 
 
 def soft_vote(spark: SparkSession, out_dir: str, rows: DataFrame) -> DataFrame:
     """Mean of the saved forest's and perceptron's p, each behind its own preprocessing."""
-    rf = FlowPipeline.load(spark, os.path.join(out_dir, "random_forest")).transform(rows)
-    mlp = FlowPipeline.load(spark, os.path.join(out_dir, "mlp")).transform(rows)
+    rf = FlowPipeline.load(spark, model_dir(out_dir, "random_forest", spark)).transform(rows)
+    mlp = FlowPipeline.load(spark, model_dir(out_dir, "mlp", spark)).transform(rows)
     return (rf.select("flow_id", "y", F.col("p").alias("_rf"))
               .join(mlp.select("flow_id", F.col("p").alias("_mlp")), "flow_id")
               .withColumn("p", (F.col("_rf") + F.col("_mlp")) / 2))
@@ -289,7 +258,7 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 15, out_dir: str |
     """The k largest impurity importances of the tuned forest, named through the filter's kept list."""
     train, test = _split_parts(spark, data_dir, None)
     _, model, _ = tune_and_test(spark, "random_forest", train, test, out_dir or run_dir(spark, "models"))
-    imp = model.classifier.model.featureImportances.toArray()
+    imp = model.classifier.importances()
     kept = model.prep.kept
     order = sorted(range(len(kept)), key=lambda i: (-imp[i], FEATURES.index(kept[i])))[:k]
     rows = [(r + 1, kept[i], float(imp[i])) for r, i in enumerate(order)]
@@ -344,7 +313,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     flows = stage_flows(flow_records(spark, data_dir))
     before = model.transform(flows).select("flow_id", F.col("p").alias("p_before"))
     fresh = spark.newSession()
-    loaded = FlowPipeline.load(fresh, os.path.join(out_dir, "naive_bayes"))
+    loaded = FlowPipeline.load(fresh, model_dir(out_dir, "naive_bayes", fresh))
     after = loaded.transform(stage_flows(flow_records(fresh, data_dir))).select("flow_id", F.col("p").alias("p_after"))
     return before.join(after, "flow_id")
 
@@ -367,4 +336,4 @@ def score_flows_with_model(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or run_dir(spark, "models")
     train, test = _split_parts(spark, data_dir, None)
     tune_and_test(spark, "naive_bayes", train, test, out_dir)
-    return score_with_saved_model(spark, flow_records(spark, data_dir), os.path.join(out_dir, "naive_bayes"))
+    return score_with_saved_model(spark, flow_records(spark, data_dir), model_dir(out_dir, "naive_bayes", spark))

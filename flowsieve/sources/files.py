@@ -7,6 +7,9 @@ than through local file calls.  A "file" is a folder holding one part file.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -36,11 +39,19 @@ def read_text(path: str, spark: SparkSession | None = None) -> str:
     return "".join(r.value for r in rows)
 
 
-def exists(path: str, spark: SparkSession | None = None) -> bool:
-    """True when ``path`` holds readable files."""
+def add_text(folder: str, text: str, spark: SparkSession | None = None) -> None:
+    """Write ``text`` as a new file of ``folder``.  Spark moves it there when it is whole."""
+    write_text(os.path.join(folder, f"text-{uuid.uuid4().hex[:12]}"), text, spark)
+
+
+def added_texts(folder: str, spark: SparkSession | None = None) -> list[str]:
+    """The texts that ``add_text`` wrote to ``folder``; none if there is no such folder.
+
+    What a stopped write left is passed over, unless its text got there in part.
+    """
     spark = spark or _spark()
     try:
-        spark.read.option("wholetext", True).text(path).limit(1).collect()
-        return True
+        rows = spark.read.option("wholetext", True).text(os.path.join(folder, "text-*")).collect()
     except AnalysisException:
-        return False
+        return []
+    return [row.value.rstrip("\n") for row in rows]

@@ -41,3 +41,11 @@ def stage_flows(flows: DataFrame, features: tuple[str, ...] = FEATURES,
     if float32:
         cleaned = [c.cast("float").cast("double").alias(f) for c, f in zip(cleaned, features)]
     return flows.select(F.col("flow_id"), y.alias("y"), *cleaned, *keep)
+
+
+def unused(columns: list[str], name: str) -> str:
+    """``name``, with underscores in front until no column has it (Spark ignores case)."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
