@@ -140,7 +140,7 @@ def approx_knn_join(df: DataFrame, k: int, features: Sequence[str], id_col: str
 
     Equal rows share a projected value and so a slab, however many they are.
     Slabs of over twice ``block_rows`` are therefore dealt into parts, and a
-    row meets one part of each slab: work per row is bounded by about
+    row meets one part of each of its three slabs: work per row is bounded by
     6 x ``block_rows`` x ``tables`` comparisons whatever the data.
     """
     from pyspark.ml.feature import QuantileDiscretizer
@@ -162,15 +162,21 @@ def approx_knn_join(df: DataFrame, k: int, features: Sequence[str], id_col: str
                               outputCols=[f"_s{t}" for t in range(len(directions))]).fit(projected)
     slab_of = F.array(*[F.col(f"_s{t}").cast("int") for t in range(len(directions))])
     slabbed = cut.transform(projected).select(id_col, *cols, F.posexplode(slab_of).alias("_table", "_slab"))
-    parts = slabbed.groupBy("_table", "_slab").agg(F.ceil(F.count("*") / F.lit(2 * block_rows)).alias("_parts"))
-    dealt = slabbed.join(parts, ["_table", "_slab"]).withColumn(
-        "_part", F.pmod(F.xxhash64("_table", id_col), F.col("_parts")))
-    keys = ["_table", "_slab", "_part"]
-    q = dealt.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(f"_q{i}") for i, c in enumerate(cols)],
-                     *[F.col(c).alias(c) for c in keys])  # columns of its own, so that the sides can be told apart
-    x = (dealt.select(F.col(id_col).alias("_xid"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)], *keys,
-                      F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift"))
-              .withColumn("_slab", F.col("_slab") + F.col("_shift")).drop("_shift"))
+    # The parts of each slab, and the groups that rows looking into a part are dealt into.
+    around = Window.partitionBy("_table").orderBy("_slab").rangeBetween(-1, 1)
+    sizes = slabbed.groupBy("_table", "_slab").agg(F.count("*").alias("_n"))
+    parts = sizes.withColumn("_parts", F.ceil(F.col("_n") / F.lit(2 * block_rows))).select(
+        "_table", "_slab", "_parts", F.ceil(F.sum("_n").over(around) / (F.col("_parts") * 6 * block_rows)).alias("_groups"))
+    part = F.pmod(F.xxhash64("_table", id_col), F.col("_parts")).alias("_part")
+    keys = ["_table", "_slab", "_part", "_group"]
+    visits = slabbed.withColumn("_slab", F.explode(F.array(*[F.col("_slab") + F.lit(k) for k in (-1, 0, 1)]))).join(parts, ["_table", "_slab"])
+    q = visits.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(f"_q{i}") for i, c in enumerate(cols)], "_table", "_slab", part,
+                      F.pmod(F.xxhash64(F.lit("group"), "_table", id_col), F.col("_groups")).alias("_group"))
+    x = slabbed.join(parts, ["_table", "_slab"]).select(
+        F.col(id_col).alias("_xid"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)], "_table", "_slab", part,
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups") - 1)).alias("_group"))
+    # Columns of its own, so that the sides can be told apart.
+    q = q.select("_qid", *[f"_q{i}" for i in range(len(cols))], *[F.col(c).alias(c) for c in keys])
     cands = _cogroup_topk(q, x, keys, len(cols), k, True)
     best = cands.groupBy("query_id", "neighbor_id").agg(F.min("distance").alias("distance"))
     return _best_k(best, k)

@@ -229,3 +229,17 @@ def test_split_and_remainder_laws():
             assert m.floor(exact) <= share[k] <= m.ceil(exact)
 
     check()
+
+
+def test_approx_neighbours_across_the_border_of_a_crowded_slab(spark):
+    from flowsieve.operators.neighbors import approx_knn_join
+    # Made-up rows: 3,000 share a value of a; beside 300 of them lies a row of the next slab, which is small.  Sums of
+    # zero keep the direction of a free of b.
+    crowd = spark.range(3000).selectExpr("id as flow_id", "0.0d as a", "cast(2 * id - 2999 as double) as b")
+    beside = crowd.filter("flow_id % 20 in (0, 19)").selectExpr("flow_id + 10000 as flow_id", "1.0d as a", "b")
+    spread = spark.range(800).selectExpr("id + 20000 as flow_id", "cast(2 * id - 799 as double) * 100 as a", "0.0d as b")
+    rest = spark.range(1).selectExpr("30000L as flow_id", "-300.0d as a", "0.0d as b")
+    found = approx_knn_join(crowd.union(beside).union(spread).union(rest), 1, ["a", "b"], tables=1, block_rows=256)
+    pairs = {r.query_id: r.neighbor_id for r in found.collect()}
+    assert len(pairs) == 4101
+    assert sum(pairs[k] == 10000 + k for k in range(3000) if k % 20 in (0, 19)) >= 270
