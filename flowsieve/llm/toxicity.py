@@ -196,14 +196,14 @@ def score_toxicity(docs: DataFrame, model: Model, text_column: str = "text") ->
     A null or empty text, or one without words, gets the probability of no evidence,
     which never exceeds one half.  A column ``toxicity`` of ``docs`` is replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # 2^18 numbers
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))  # 2^18 numbers, plain so that workers need no package
     own = [c for c in docs.columns if c != "toxicity"]
     plain = docs.select(*[quoted(c).alias(f"c{i}") for i, c in enumerate(own)], F.lit(0.0).alias("toxicity"))
     text_at = own.index(text_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [text_scores(sent.value, split_words(data, offsets))
+            scores = [text_scores(Model(*sent.value), split_words(data, offsets))
                       for _, data, offsets in text_slices(batch.column(text_at))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate([np.zeros(0), *scores]))],
                                              batch.schema.names)
