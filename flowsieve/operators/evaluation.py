@@ -4,8 +4,12 @@ Every operator takes ``by`` columns (for example model name and version, or
 a capture file), a truth column ``y`` (1 = malicious) and a probability
 column ``p``, and evaluates all groups in one pass.
 
-Ordered computations (ROC running totals, AUC) first collapse rows to one
-row per distinct score, then take running sums with a two-level scheme:
+Cells, rates, AUC and ROC curve all follow from the score histogram: the counts of both
+classes at each distinct score of a group.  ``saved_histogram`` reads the scored rows
+once; what is derived from it reads only the histogram.  Histograms of separate batches
+add up to that of all rows (``merge_histograms``).
+
+Running totals over ordered scores use a two-level scheme:
 scores are cut into order-preserving buckets at approximate quantiles of
 the distinct scores, bucket totals give each bucket's offset, and a window
 inside each bucket finishes the sum.  No window ever covers a whole group,
@@ -14,9 +18,10 @@ so a model with billions of distinct scores still spreads over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,12 +64,27 @@ def score_histogram(df: DataFrame, by: Sequence[str], y: str = "y", p: str = "p"
                                   F.sum((1 - F.col(y)).cast("long")).alias("neg"))
 
 
+def saved_histogram(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p") -> DataFrame:
+    """The score histogram, written to the shared folder: the only read of the scored rows."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return score_histogram(df, by, y, p).checkpoint()
+
+
+def merge_histograms(histograms: Sequence[DataFrame], by: Sequence[str] = (), p: str = "p") -> DataFrame:
+    """The histogram of all rows from those of disjoint parts, for example of single days."""
+    rows = histograms[0]
+    for more in histograms[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy(*by, p).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+
 def _bucketize(hist: DataFrame, p: str, buckets: int) -> DataFrame:
     """Order-preserving bucket ``_b`` of each distinct score (quantile cut points)."""
-    disc = QuantileDiscretizer(numBuckets=buckets, inputCol=p, outputCol="_bd",
-                               relativeError=0.001, handleInvalid="keep")
-    model = disc.fit(hist.select(p))
-    return model.transform(hist).withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
+    cuts = sorted(set(hist.approxQuantile(p, [k / buckets for k in range(1, buckets)], 0.001)))
+    if not cuts:  # no scores
+        return hist.withColumn("_b", F.lit(0))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=p, outputCol="_bd", handleInvalid="keep")
+    return bucketizer.transform(hist).withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
 
 
 def running_desc(hist: DataFrame, by: Sequence[str], p: str, cols: Sequence[str],
@@ -124,35 +144,54 @@ def histogram_auc(df: DataFrame, by: Sequence[str], y: str = "y", p: str = "p",
     return g.select(*by, (F.col("_P") + F.col("_N")).alias("n"), auc.alias("auc_approx"))
 
 
-def roc_auc(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p") -> DataFrame:
-    """Exact ROC AUC per group, ties counting half; null when a class is absent.
+def histogram_metrics(hist: DataFrame, by: Sequence[str] = (), p: str = "p") -> DataFrame:
+    """n, the four cells, their rates and the exact AUC per group of a score histogram.
 
-    AUC = sum over distinct scores of neg * (positives above + pos / 2) / (P N).
+    AUC = sum over distinct scores of neg * (positives above + pos / 2) / (P N): ties
+    count half, and it is null when a class is absent.
     """
-    hist = score_histogram(df, by, y, p)
     cum = running_desc(hist, by, p, ["pos"])
     above = F.col("cum_pos") - F.col("pos")
-    aggs = [F.sum(F.col("neg").cast("double") * (above.cast("double") + F.col("pos") / 2.0)).alias("_u"),
-            F.sum("pos").alias("_P"), F.sum("neg").alias("_N")]
-    g = cum.groupBy(*by).agg(*aggs) if by else cum.agg(*aggs)
-    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0),
-                 F.col("_u") / (F.col("_P").cast("double") * F.col("_N").cast("double")))
-    return g.select(*by, auc.alias("auc"))
+    flagged = is_flagged(p)
+    sums = {"tn": F.col("neg") * (1 - flagged), "fp": F.col("neg") * flagged,
+            "fn": F.col("pos") * (1 - flagged), "tp": F.col("pos") * flagged}
+    area = F.sum(F.col("neg").cast("double") * (above.cast("double") + F.col("pos") / 2.0))
+    g = cum.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in sums.items()],
+                             area.alias("_u"))
+    pos, neg = F.col("fn") + F.col("tp"), F.col("tn") + F.col("fp")
+    auc = F.when((pos > 0) & (neg > 0), F.col("_u") / (pos.cast("double") * neg.cast("double")))
+    return rates(g.select(*by, (pos + neg).alias("n"), "tn", "fp", "fn", "tp", auc.alias("auc")))
+
+
+def metrics(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p") -> DataFrame:
+    """``histogram_metrics`` of scored rows, which are read once."""
+    return histogram_metrics(saved_histogram(df, by, y, p), by, p)
+
+
+def roc_auc(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p") -> DataFrame:
+    """Exact ROC AUC per group, ties counting half; null when a class is absent."""
+    return metrics(df, by, y, p).select(*by, "auc")
 
 
 def roc_points(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p",
                buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """ROC curve per group with both classes: idx, fpr, tpr.
+    """``histogram_curve`` of scored rows, which are read once."""
+    return histogram_curve(saved_histogram(df, by, y, p), by, p, buckets)
+
+
+def histogram_curve(hist: DataFrame, by: Sequence[str] = (), p: str = "p",
+                    buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """ROC curve per group with both classes, from a score histogram: idx, fpr, tpr.
 
     Distinct scores in descending order give running (fp, tp).  A point is
     kept when it is the first or last, or its (pos, neg) differs from the
     next score's, so collinear points drop out; (0, 0) is prepended as idx 0.
     """
     if not by:
-        return roc_points(df.withColumn("_all", F.lit(0)), ["_all"], y, p, buckets).drop("_all")
+        return histogram_curve(hist.withColumn("_all", F.lit(0)), ["_all"], p, buckets).drop("_all")
     by = list(by)
-    hist = score_histogram(df, by, y, p).persist()
-    cum = running_desc(hist, by, p, ["pos", "neg"], buckets).persist()
+    ensure_checkpoint_dir(hist.sparkSession)
+    cum = running_desc(hist, by, p, ["pos", "neg"], buckets).checkpoint()
 
     # Next score's (pos, neg), also across bucket edges: each bucket's first
     # (highest) score, carried back to the preceding non-empty bucket.
@@ -184,6 +223,13 @@ def roc_points(df: DataFrame, by: Sequence[str] = (), y: str = "y", p: str = "p"
     return origin.unionByName(curve)
 
 
+def display_curve(hist: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group: arrays ``roc_fpr`` and ``roc_tpr`` of the downsampled ROC curve."""
+    points = roc_downsample(histogram_curve(hist, by), by)
+    curves = points.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("idx", "fpr", "tpr"))).alias("_c"))
+    return curves.select(*by, F.col("_c.fpr").alias("roc_fpr"), F.col("_c.tpr").alias("roc_tpr"))
+
+
 def roc_downsample(points: DataFrame, by: Sequence[str] = (), max_points: int = ROC_MAX_POINTS) -> DataFrame:
     """At most ``max_points`` evenly spaced points per curve, both ends kept.
 

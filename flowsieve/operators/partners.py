@@ -95,9 +95,6 @@ def compare(models: Sequence[RepairedModel], labelled: DataFrame) -> tuple[DataF
         scored = part if scored is None else scored.unionByName(part)
     if scored is None:
         return None, failed
-    scored = scored.persist()
-    cells = E.confusion_cells(scored, ["model"])
-    auc = E.roc_auc(scored, ["model"])
-    table = cells.join(auc, "model").select(
+    table = E.metrics(scored, ["model"]).select(
         "model", "n", "auc", ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"), "tp", "fp", "fn")
     return table, failed

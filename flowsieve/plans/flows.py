@@ -260,11 +260,8 @@ def evaluate_realistic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_all = stage_flows(flows)
     model = fit_naive_bayes(staged_all, FEATURES)
     scored = model.transform(stage_flows(sample.drop("preset", "quota", "position"))).select("y", "p")
-    one = F.lit(1).alias("_one")
-    cells = E.rates(E.confusion_cells(scored)).select("*", one)
-    auc = E.roc_auc(scored).select("*", one)
     flagged = F.col("fp") + F.col("tp")
-    return cells.join(auc, "_one").select(
+    return E.metrics(scored).select(
         F.col("n").alias("n_rows"), (F.col("fn") + F.col("tp")).alias("positives"),
         F.coalesce(half_even(flagged * 100.0 / F.col("n"), 2), F.lit(0.0)).alias("malicious_pct"),
         "accuracy", "precision", "recall", "f1", "auc", "tn", "fp", "fn", "tp")

@@ -16,7 +16,7 @@ from flowsieve.operators import evaluation as E
 from flowsieve.operators import scored as SC
 from flowsieve.operators.alerts import top_k_per_group, page_of
 from flowsieve.schema import ALERT_CAP, BASELINE_MALICIOUS_PCT, BENIGN, CONTEXT_COLUMNS, MALICIOUS
-from flowsieve.session import ensure_checkpoint_dir, run_dir
+from flowsieve.session import run_dir
 from flowsieve.sources.files import headed_csv
 from flowsieve.sources.tables import flow_records, read_table
 
@@ -29,14 +29,9 @@ def _scored(spark: SparkSession, data_dir: str, flow_cols: Sequence[str] = ()) -
                          flow_cols)
 
 
-def _metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    cells = E.rates(E.confusion_cells(scored, by))
-    return cells.join(E.roc_auc(scored, by), list(by))
-
-
 def evaluate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion cells, rates and exact ROC AUC of every model key over its labelled flows."""
-    m = _metrics(_scored(spark, data_dir), KEY)
+    m = E.metrics(_scored(spark, data_dir), KEY)
     return m.select(*KEY, "n", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
                     "tpr", "fpr", "auc")
 
@@ -72,18 +67,19 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.classification_report(E.confusion_cells(_scored(spark, data_dir), KEY), KEY)
 
 
-def _summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    flagged = F.sum(is_flagged("p").cast("long"))
-    g = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), flagged.alias("malicious"))
-    return (g.withColumn("benign", F.col("n") - F.col("malicious"))
-             .withColumn("malicious_pct",
-                         F.coalesce(half_even(F.col("malicious") * 100.0 / F.col("n"), 2), F.lit(0.0)))
-             .withColumn("baseline_malicious_pct", F.lit(BASELINE_MALICIOUS_PCT)))
+def _with_shares(counts: DataFrame) -> DataFrame:
+    """Add the benign count, the flagged share and its baseline to ``n`` and ``malicious``."""
+    return (counts.withColumn("benign", F.col("n") - F.col("malicious"))
+                  .withColumn("malicious_pct",
+                              F.coalesce(half_even(F.col("malicious") * 100.0 / F.col("n"), 2), F.lit(0.0)))
+                  .withColumn("baseline_malicious_pct", F.lit(BASELINE_MALICIOUS_PCT)))
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flows each model key flags, beside the fixed 17% baseline."""
-    return _summary(_scored(spark, data_dir), KEY).select(
+    counts = _scored(spark, data_dir).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(is_flagged("p").cast("long")).alias("malicious"))
+    return _with_shares(counts).select(
         *KEY, "n", "benign", "malicious", "malicious_pct", "baseline_malicious_pct")
 
 
@@ -100,7 +96,7 @@ def detection_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells, accuracy, F1 and AUC per model key and capture file."""
     by = [*KEY, "source_file"]
-    m = _metrics(_scored(spark, data_dir, ["source_file"]), by)
+    m = E.metrics(_scored(spark, data_dir, ["source_file"]), by)
     return m.select(*by, "n", "tn", "fp", "fn", "tp", "accuracy", "f1", "auc")
 
 
@@ -167,10 +163,9 @@ def compare_models_common(spark: SparkSession, data_dir: str, models: Sequence[s
     common = (latest.groupBy("flow_id").agg(F.count_distinct("model_name").alias("_k"))
                     .filter(F.col("_k") == len(models)).select("flow_id"))
     scored = latest.join(common, "flow_id").join(flows, "flow_id")
-    cells = E.confusion_cells(scored, ["model_name"])
-    auc = E.roc_auc(scored, ["model_name"])
+    measured = E.metrics(scored, ["model_name"]).select("model_name", "n", "tn", "fp", "fn", "tp", "auc")
     names = spark.createDataFrame([(m,) for m in models], "model_name string")
-    out = (names.join(cells, "model_name", "left").join(auc, "model_name", "left")
+    out = (names.join(measured, "model_name", "left")
                 .na.fill(0, ["n", "tn", "fp", "fn", "tp"]))
     acc = F.coalesce(F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("n").cast("double")),
                      F.lit(0.0))
@@ -199,8 +194,7 @@ def operating_thresholds(spark: SparkSession, data_dir: str, fpr_below: float =
     Thresholds are the key's own scores.  Without one below the false-positive
     target the threshold is null and nothing is flagged.
     """
-    ensure_checkpoint_dir(spark)
-    hist = E.score_histogram(_scored(spark, data_dir), KEY).checkpoint()
+    hist = E.saved_histogram(_scored(spark, data_dir), KEY)
     totals = SC.per_key(hist.groupBy(*KEY).agg(
         F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"), F.sum(F.col("pos") * is_flagged("p")).alias("_default")))
     steps = E.running_desc(hist, KEY, "p", ["pos", "neg"]).join(totals, KEY)
@@ -274,13 +268,9 @@ def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def score_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One record per model key: counts, metrics, confusion cells, display ROC and truncation flag."""
-    scored = _scored(spark, data_dir).cache()
-    summary = _summary(scored, KEY).withColumnRenamed("n", "n_rows")
-    metrics = _metrics(scored, KEY).drop("n", "tpr", "fpr")
-    pts = E.roc_downsample(E.roc_points(scored, KEY), KEY)
-    roc = (pts.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("idx", "fpr", "tpr"))).alias("_c"))
-              .select(*KEY, F.col("_c.fpr").alias("roc_fpr"), F.col("_c.tpr").alias("roc_tpr")))
-    report = (summary.join(metrics, KEY).join(roc, KEY, "left")
+    hist = E.saved_histogram(_scored(spark, data_dir), KEY)
+    measured = _with_shares(E.histogram_metrics(hist, KEY).withColumn("malicious", F.col("fp") + F.col("tp")))
+    report = (measured.withColumnRenamed("n", "n_rows").join(E.display_curve(hist, KEY), KEY, "left")
                      .withColumn("rows_truncated", F.col("n_rows") > F.lit(ALERT_CAP))
                      .select(*KEY, "n_rows", "benign", "malicious", "malicious_pct", "baseline_malicious_pct",
                              "accuracy", "precision", "recall", "f1", "auc", "tn", "fp", "fn", "tp",

@@ -221,9 +221,8 @@ def soft_vote(spark: SparkSession, out_dir: str, rows: DataFrame) -> DataFrame:
 
 def soft_vote_record(spark: SparkSession, out_dir: str, test: DataFrame) -> dict:
     t0 = time.perf_counter()
-    scored = soft_vote(spark, out_dir, test).select("y", "p").checkpoint()
-    m = E.rates(E.confusion_cells(scored)).first().asDict()
-    m["auc"] = E.roc_auc(scored).first()["auc"]
+    scored = soft_vote(spark, out_dir, test).select("y", "p")
+    m = E.metrics(scored).first().asDict()
     rec = _record(ENSEMBLE, {}, None, time.perf_counter() - t0, 0, m["n"], m)
     rec["best_params"] = {"voting": "soft", "components": '["random_forest", "mlp"]'}
     rf = load_record(out_dir, "random_forest")
@@ -245,9 +244,8 @@ def train_quick_forest(spark: SparkSession, data_dir: str, subsample: int | None
     test = staged.filter(F.col("split") == "test").drop("split")
     model = fit_pipeline(train, "random_forest", {"n_estimators": trees, "max_depth": None, "min_samples_leaf": 1},
                          correlation_filter=False, seed=SEED)
-    scored = model.transform(test).select("y", "p").checkpoint()
-    auc = E.roc_auc(scored).first()["auc"]
-    report = E.classification_report(E.confusion_cells(scored)).withColumn("auc", F.lit(auc).cast("double"))
+    measured = E.metrics(model.transform(test).select("y", "p")).checkpoint()
+    report = E.classification_report(measured, ["auc"]).select("label", "precision", "recall", "f1", "support", "auc")
     out_dir = out_dir or run_dir(spark, "quick-forest")
     model.save(os.path.join(out_dir, "model"))
     report.write.json(os.path.join(out_dir, "report"))
