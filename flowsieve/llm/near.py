@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.components import connected_components
-from flowsieve.llm.tables import quoted, written
+from flowsieve.llm.tables import quoted, unused, written
 from flowsieve.llm.words import mixed, shingle_hashes, split_words, text_slices
 
 NGRAM_WORDS = 5
@@ -229,8 +229,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     the options see ``similar_documents``.
     """
     similar = similar_documents(docs, id_column=id_column, text_column=text_column, **options)
-    gone = similar.filter(~F.col("is_first")).select(F.col("id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
-    kept = docs.alias("docs").join(
-        gone, F.col(f"docs.{id_column}").eqNullSafe(F.col("gone_id"))
-        & (F.xxhash64(F.coalesce(F.col(f"docs.{text_column}"), F.lit(""))) == F.col("gone_hash")), "left_anti")
+    id_, hash_ = unused(docs.columns, "gone_id"), unused(docs.columns, "gone_hash")
+    gone = similar.filter(~F.col("is_first")).select(F.col("id").alias(id_), F.col("text_hash").alias(hash_))
+    kept = docs.join(
+        gone, quoted(id_column).eqNullSafe(F.col(id_))
+        & (F.xxhash64(F.coalesce(quoted(text_column), F.lit(""))) == F.col(hash_)), "left_anti")
     return kept.select(*map(quoted, docs.columns))

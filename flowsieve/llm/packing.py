@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flowsieve.llm.tables import quoted, written
+from flowsieve.llm.tables import quoted, unused, written
 
 SEQUENCE_TOKENS = 2048
+#: How much the room left for tokens, documents and attention cost counts when a piece looks for its sequence.
+WEIGHTS = (1.0, 0.5, 0.5)
 #: Words whose token ids a worker remembers: the first ones it meets, which are the frequent ones.
 KNOWN_WORDS = 600_000
 #: White space for Python, but not for tokenizers.
@@ -93,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, most_tokens: int = SEQUEN
 
 
 def best_fit(lengths: np.ndarray, counts: np.ndarray, most_tokens: int, most_documents: int, most_cost: int,
-             weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> np.ndarray:
+             weights: tuple[float, float, float] = WEIGHTS, rule: str = "norm") -> np.ndarray:
     """Pack ``counts[i]`` pieces of ``lengths[i]`` tokens each.
 
     Returns rows (length, first, count, sequence, offset): the pieces of that length with
@@ -160,31 +162,35 @@ def _place(plan):
 
 
 def pack(pieces: DataFrame, most_tokens: int = SEQUENCE_TOKENS, most_documents: int | None = None,
-         most_cost: int | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+         most_cost: int | None = None, weights: tuple[float, float, float] = WEIGHTS,
          rule: str = "norm") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence.
 
     A piece has ``length`` tokens, 1 to ``most_tokens``.  A sequence holds at most ``most_tokens``
     tokens and ``most_documents`` pieces, whose squared lengths add up to ``most_cost`` at
-    most; the last two don't bind by default.  Offsets follow each other without gaps.
+    most; the last two don't bind by default, but what is left of them counts in the choice
+    of a sequence.  Offsets follow each other without gaps.
     For ``weights`` (of tokens, documents, cost) and ``rule`` see ``best_fit``.
     """
     pieces = written(pieces.drop("sequence_id", "offset"), "pieces")
     others = [c for c in pieces.columns if c != "length"]
-    counts = pieces.groupBy("length").count().toPandas()  # at most a row for each length
-    plan = best_fit(counts["length"].to_numpy(np.int64), counts["count"].to_numpy(np.int64), most_tokens,
+    counts = pieces.groupBy("length").agg(F.count("*").alias("pieces")).toPandas()  # at most a row for each length
+    plan = best_fit(counts["length"].to_numpy(np.int64), counts["pieces"].to_numpy(np.int64), most_tokens,
                     most_documents or most_tokens, most_cost or most_tokens ** 2, weights, rule)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     # Ranks among the pieces of a length, counted in buckets so that no length is one task's work.
-    buckets = 1 + int(counts["count"].sum()) // 10_000
-    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64(*map(quoted, others)), F.lit(buckets)))
-    within = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(*map(quoted, others)))
-    sizes = dealt.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("length").orderBy("_bucket")) - F.col("_n")
-    ranked = dealt.withColumn("_rank", within).join(
-        sizes.select("length", "_bucket", before.alias("_before")), ["length", "_bucket"])
-    ranked = ranked.select(*map(quoted, others), "length", (F.col("_before") + F.col("_rank") - 1).alias("_rank"))
-    placed = StructType([*(f for f in ranked.schema if f.name != "_rank"),
+    buckets = 1 + int(counts["pieces"].sum()) // 10_000
+    bucket, count, rank, earlier = (unused(pieces.columns, name) for name in ("bucket", "count", "rank", "earlier"))
+    dealt = pieces.withColumn(bucket, F.pmod(F.xxhash64(*map(quoted, others)), F.lit(buckets)))
+    within = F.row_number().over(Window.partitionBy("length", bucket).orderBy(*map(quoted, others)))
+    sizes = dealt.groupBy("length", bucket).agg(F.count("*").alias(count))
+    before = F.sum(count).over(Window.partitionBy("length").orderBy(bucket)) - F.col(count)
+    ranked = dealt.withColumn(rank, within).join(
+        sizes.select("length", bucket, before.alias(earlier)), ["length", bucket])
+    ranked = ranked.select(*map(quoted, others), "length", (F.col(earlier) + F.col(rank) - 1).alias(rank))
+    ranked = ranked.toDF(*(f"c{k}" for k in range(len(ranked.columns))))  # mapInArrow takes no names with dots
+    placed = StructType([*ranked.schema[:-1],
                          StructField("sequence_id", LongType()), StructField("offset", LongType())])
     sent = pieces.sparkSession.sparkContext.broadcast(plan)  # bounded by the length of a sequence
-    return ranked.mapInArrow(_place(sent), placed).select(*pieces.columns, "sequence_id", "offset")
+    return ranked.mapInArrow(_place(sent), placed).toDF(*others, "length", "sequence_id", "offset").select(
+        *map(quoted, pieces.columns), "sequence_id", "offset")

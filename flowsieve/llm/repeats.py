@@ -3,8 +3,8 @@
 Every run of ``width`` consecutive units is hashed.  Of the places where a run
 occurs, the first in the order of (document id, text hash, position) keeps it;
 the units that any other occurrence covers are removed, if the stretch of such units
-that follow each other is long enough.  Runs are compared as 64-bit hashes, so among n runs about n^2 / 2^65 pairs are taken for equal
-wrongly.
+that follow each other is long enough.  Runs are compared as 64-bit hashes, so among n runs
+about n^2 / 2^65 pairs are taken for equal wrongly.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.tables import quoted, unused, written
+from flowsieve.llm.tables import join_counted, quoted, unused, written
 
 #: Characters of scripts that put no blanks between words, with their punctuation.  Two count as a word.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\u3001-\u303F\uFF01-\uFF65"
@@ -55,9 +55,9 @@ def drop_repeated_runs(docs: DataFrame, units: Callable[[Column], Column], width
     runs = written(runs.select("id", "digest", "start", "run"), "runs")
 
     place = F.struct("id", "digest", "start")
-    firsts = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .filter(~F.col("first").eqNullSafe(F.col("last"))).select("run", "first"))
-    later = runs.join(firsts, "run").filter(~place.eqNullSafe(F.col("first")))
+    firsts = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+              .filter(~F.col("first").eqNullSafe(F.col("last"))).select("run", "first", "n"))
+    later = join_counted(runs, written(firsts, "repeated-runs"), ["run"], runs.count()).filter(~place.eqNullSafe(F.col("first")))
     covered = later.groupBy("id", "digest").agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
     names = {name: unused(docs.columns, name) for name in ("digest", "id_", "starts", "units", "kept")}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.suffix_array import suffix_array
-from flowsieve.llm.tables import quoted, written
+from flowsieve.llm.tables import join_counted, quoted, written
 from flowsieve.llm.words import SLICE_BYTES, mixed, powers, text_slices
 
 STRING_BYTES = 400
@@ -198,14 +198,16 @@ def drop_repeated_strings(docs: DataFrame, size: int = STRING_BYTES, id_column:
     texts = docs.select(quoted(id_column).alias("id"), text.alias("text"), F.xxhash64(quoted(id_column), text).alias("doc"))
     blocks = written(texts.select("doc", "text").mapInArrow(
         _find_blocks(size), "doc long, base long, low long, high long, core long, whole long"), "blocks")
-    cores = blocks.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-    shared = written(blocks.join(cores.filter("n > 1").select("core", (F.col("a") == F.col("b")).alias("alike")), "core"), "shared")
+    cores = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("alike"))
+    total = blocks.count()
+    shared = written(join_counted(blocks, written(cores.filter("n > 1"), "cores"), ["core"], total), "shared")
 
     # Blocks that occur as a whole, and one sample of each that another block shares its core with.
     kinds = written(shared.filter("not alike").groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "base", "low", "high")).alias("sample")), "kinds")
     whole = shared.filter("alike").select("doc", "low", "high").union(
-        shared.filter("not alike").join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"]).select("doc", "low", "high"))
+        join_counted(shared.filter("not alike"), kinds.filter("n > 1").select("core", "whole", "n"), ["core", "whole"], total)
+        .select("doc", "low", "high"))
     unsettled = kinds.groupBy("core").agg(F.min("n").alias("least"), F.count("*").alias("edges")).filter("least = 1")
     samples = (kinds.join(unsettled, "core").groupBy("sample.doc")
                .agg(F.collect_list(F.struct("sample.base", "sample.low", "sample.high", "core", "n", "edges")).alias("blocks")))

@@ -17,6 +17,23 @@ def written(table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+#: A key that more than one in so many rows hold is frequent.  There can be no more such keys than this.
+FREQUENT_SHARE = 2_000
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, on: list[str], total: int) -> DataFrame:
+    """``rows`` joined to ``counted``, which has each key once and in ``n`` how many of the
+    ``total`` rows hold it.
+
+    The few frequent keys are broadcast, so their rows stay where they are; a task that gets
+    the rows of any other key gets no more than one in ``FREQUENT_SHARE`` of all for it.
+    """
+    frequent = F.col("n") > F.lit(total // FREQUENT_SHARE)
+    hot = F.broadcast(counted.filter(frequent).drop("n"))
+    rest = rows.join(hot.select(on), on, "left_anti").join(counted.filter(~frequent).drop("n"), on)
+    return rows.join(hot, on).unionByName(rest)
+
+
 def unused(columns: list[str], name: str) -> str:
     """``name``, with underscores in front until no column has it (Spark ignores case)."""
     taken = {column.lower() for column in columns}
