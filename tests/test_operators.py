@@ -243,3 +243,17 @@ def test_approx_neighbours_across_the_border_of_a_crowded_slab(spark):
     pairs = {r.query_id: r.neighbor_id for r in found.collect()}
     assert len(pairs) == 4101
     assert sum(pairs[k] == 10000 + k for k in range(3000) if k % 20 in (0, 19)) >= 270
+
+
+def test_exact_neighbours_send_no_row_to_several_blocks(spark):
+    rng = np.random.default_rng(3)
+    # Made-up rows: half of them are copies of one row, so that whole blocks are equal.
+    x = np.where(np.arange(600)[:, None] % 2, rng.normal(size=(600, 3)), 0.5)
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "flow_id long, a double, b double, c double")
+    found = knn_join(df, df, 5, list("abc"), block_rows=32)
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    got = {(r.query_id, r.rank): r.neighbor_id for r in found.collect()}
+    for i in range(600):
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        d[i] = np.inf
+        assert [got[i, rank] for rank in range(1, 6)] == np.lexsort((np.arange(600), d))[:5].tolist()
