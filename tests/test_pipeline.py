@@ -89,3 +89,14 @@ def test_pipeline_learns_and_survives_reload(spark, kind, params):
     assert a == b
     ps = list(a.values())
     assert all(0.0 <= p <= 1.0 for p in ps)
+
+
+def test_oversampling_few_rows_very_often(spark):
+    # Made-up rows: 3 of one class make 44,997 new ones, which no single task should hold.
+    df = spark.range(45_003).selectExpr("id as flow_id", "int(id < 3) as y", "double(id) as a", "double(id % 7) as b")
+    out = oversample_minority(df, ["a", "b"])
+    # What is added is read from compressed columns, not from a checkpoint of rows.
+    assert "ExistingRDD" not in out._jdf.queryExecution().toString()
+    new = out.filter("flow_id < 0")
+    assert new.count() == new.select("flow_id").distinct().count() == 45_000 - 3
+    assert new.filter("a between 0 and 2 and abs(a - b) < 1e-9 and y = 1").count() == 45_000 - 3
