@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.session import run_dir
+from flowsieve.session import run_dir, written
 from flowsieve.sources.runs import RUN_COLUMNS, latest_per_model, merge_runs, parse_runs
 from flowsieve.sources.tables import read_table
 
@@ -108,8 +108,9 @@ def winners(latest: DataFrame) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Results table of each experiment, written partitioned by experiment."""
-    board = leaderboard(latest_runs(spark, data_dir))
-    board.write.partitionBy("experiment_id").parquet(out_dir or run_dir(spark, "leaderboard"))
+    board = written(leaderboard(latest_runs(spark, data_dir)), "results")
+    # One file for each experiment, whatever the number of tasks.
+    board.repartition(spark.sparkContext.defaultParallelism, "experiment_id").write.partitionBy("experiment_id").parquet(out_dir or run_dir(spark, "leaderboard"))
     return board
 
 
