@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators import evaluation as E
 from flowsieve.operators import features as FT
 from flowsieve.operators.oversample import oversample_minority
-from flowsieve.operators.pipeline import FlowPipeline, fit_pipeline, grid_search, prepare_folds
+from flowsieve.operators.pipeline import FlowPipeline, fit_pipeline, grid_search, prepare_folds, refit_best
 
 COLS = ["a", "b", "c", "d", "e"]
 
@@ -72,6 +72,29 @@ def test_grid_search_scores_every_candidate(spark):
         assert all(0.6 < r["mean_f1"] <= 1.0 for r in results)
 
 
+@pytest.mark.parametrize("kind,params", [("naive_bayes", {"var_smoothing": 1e-9}), ("knn", {"n_neighbors": 5, "weights": "uniform"})])
+def test_tuning_removes_the_synthetic_rows_of_folds(spark, kind, params):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    made = lambda: {name for name in os.listdir(folder) if name.startswith(("oversampled-", "neighbours-"))}
+    df = _planted(spark)
+    prepared = prepare_folds(df, df.select("flow_id", (F.col("flow_id") % 3).cast("int").alias("fold")), 3, features=COLS)
+    before = made()
+    grid_search(prepared, kind, [params])
+    assert made() == before
+    # A model that looks up its training rows can still be used.
+    model = refit_best(prepared, kind, params)
+    assert model.transform(df).filter("p between 0 and 1").count() == 400
+    assert (made() == before) == (kind != "knn")
+
+
+def test_models_can_share_the_rows_of_folds(spark):
+    df = _planted(spark)
+    folds = df.select("flow_id", (F.col("flow_id") % 3).cast("int").alias("fold"))
+    grid = [{"var_smoothing": v} for v in (1e-9, 1e-1)]
+    found = [grid_search(prepare_folds(df, folds, 3, features=COLS, shared=shared), "naive_bayes", grid) for shared in (False, True)]
+    assert [r["mean_f1"] for r in found[0]] == pytest.approx([r["mean_f1"] for r in found[1]])
+
+
 @pytest.mark.parametrize("kind,params", [("naive_bayes", {"var_smoothing": 1e-9}),
                                          ("decision_tree", {"max_depth": 5, "min_samples_leaf": 1})])
 def test_pipeline_learns_and_survives_reload(spark, kind, params):
