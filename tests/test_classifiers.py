@@ -45,6 +45,14 @@ def test_perceptron_learns_and_its_penalty_counts(rows, monkeypatch):
     assert np.isfinite(again.weights).all()
 
 
+def test_perceptron_does_not_depend_on_the_rows_looked_at_together(rows, monkeypatch):
+    fits = []
+    for together in (1000, 7):
+        monkeypatch.setattr(perceptron, "TOGETHER", together)
+        fits.append(classifiers.fit_classifier("mlp", {"hidden_layer_sizes": [8, 4], "max_iter": 3}, rows, COLS).weights)
+    assert fits[0] == pytest.approx(fits[1], rel=1e-3, abs=1e-4)
+
+
 def test_svm_is_calibrated_on_rows_it_has_not_seen(rows):
     # With labels of pure chance, an SVM that overfits is sure of itself only if calibrated on its own rows.
     chance = rows.withColumn("y", (F.xxhash64("flow_id") % 2 == 0).cast("int"))
