@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from flowsieve.operators import evaluation as E
 from flowsieve.operators import features as FT
+from flowsieve.operators import oversample
 from flowsieve.operators.oversample import oversample_minority
 from flowsieve.operators.pipeline import FlowPipeline, fit_pipeline, grid_search, prepare_folds, refit_best
+from flowsieve.session import written
 
 COLS = ["a", "b", "c", "d", "e"]
 
@@ -87,6 +89,20 @@ def test_tuning_removes_the_synthetic_rows_of_folds(spark, kind, params):
     assert (made() == before) == (kind != "knn")
 
 
+def test_a_model_fitted_in_one_pass_needs_no_synthetic_rows_on_disk(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(oversample, "written", lambda df, name: names.append(name) or written(df, name))
+    df = _planted(spark)
+    folds = df.select("flow_id", (F.col("flow_id") % 3).cast("int").alias("fold"))
+    for kind, params, expected in [("naive_bayes", {"var_smoothing": 1e-9}, 0), ("knn", {"n_neighbors": 5, "weights": "uniform"}, 4)]:
+        prepared = prepare_folds(df, folds, 3, features=COLS)
+        grid_search(prepared, kind, [params])
+        refit_best(prepared, kind, params)
+        assert names.count("oversampled") == expected
+    rows = [oversample_minority(df, COLS, once=once).orderBy("flow_id").collect() for once in (False, True)]
+    assert rows[0] == rows[1]
+
+
 def test_models_can_share_the_rows_of_folds(spark):
     df = _planted(spark)
     folds = df.select("flow_id", (F.col("flow_id") % 3).cast("int").alias("fold"))
